@@ -38,6 +38,7 @@ def build_session(master: str = "local[8]", app: str = "indicator_mart",
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )
     for key, value in (extra or {}).items():
