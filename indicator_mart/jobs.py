@@ -23,6 +23,8 @@ from indicator_mart.plans import snapshots, variation
 from indicator_mart.session import new_scratch_dir
 from indicator_mart.sources import fetch as fetch_source
 from indicator_mart.sources import manifest as manifest_source
+from indicator_mart.streaming import report as report_stream
+from indicator_mart.streaming import workbook_load as load_stream
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -500,3 +502,26 @@ def cleaned_snapshot(spark, folder):
     snapshots.write_cleaned(reshape.cleaned_rows(long_rows, _t(spark, folder, "workbook_manifest")),
                             layout, path)
     return snapshots.read_cleaned(spark, path)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_variation_report(spark, folder):
+    """The long report kept current by a stream over the facts."""
+    path = new_scratch_dir(spark, "report-stream")
+    query = report_stream.start_report_stream(
+        spark, folder, _t(spark, folder, "dim_tempo"), _t(spark, folder, "dim_grupo"),
+        f"{path}/state", f"{path}/checkpoint", file_glob="fato_indicador.parquet")
+    query.awaitTermination()
+    return report_stream.read_report(spark, f"{path}/state")
+
+
+def streaming_workbook_load(spark, folder):
+    """Workbooks loaded by a stream over the sheet rows; outcome per workbook."""
+    mart, path = _new_mart(spark, folder, "load-stream")
+    manifest = _t(spark, folder, "workbook_manifest")
+    query = load_stream.start_load_stream(spark, folder, mart, manifest, f"{path}/state",
+                                          f"{path}/checkpoint", file_glob="sheet_rows.parquet")
+    query.awaitTermination()
+    return load_stream.load_report(spark, manifest, f"{path}/state")
