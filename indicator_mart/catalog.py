@@ -5,21 +5,11 @@ Input tables are Parquet files named ``<table>.parquet`` inside one folder.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Column lists of the tables the jobs read; selecting them early keeps the
-# Parquet scan's ReadSchema to what a job needs.
-TABLES = {
-    "workbook_manifest": ["source", "servico", "ano", "url", "published_at"],
-    "raw_listing": ["path", "length", "modification_time"],
-    "sheet_rows": ["source", "sheet", "sheet_row", "cells"],
-    "dim_servico": ["id_servico", "nome_servico"],
-    "dim_grupo": ["id_grupo", "nome_grupo"],
-    "dim_tempo": ["id_tempo", "ano", "mes", "mes_ano"],
-    "fato_indicador": ["id_fato", "id_servico", "id_grupo", "id_tempo", "indicador", "valor", "source"],
-}
-
 # Byte size up to which Spark broadcasts a join side.  The planner compares it
 # with the size estimated from file statistics (dimension tables), and adaptive
 # execution compares it again with the measured shuffle output of computed
@@ -29,6 +19,12 @@ TABLES = {
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def query_sql(name: str) -> str:
+    """The DuckDB/ANSI SQL statement stored beside a query's code as ``<name>.sql``."""
+    package = Path(__file__).resolve().parent
+    return next(package.glob(f"*/{name}.sql")).read_text()
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

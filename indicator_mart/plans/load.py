@@ -37,6 +37,15 @@ FACTS = "fato_indicador"
 FACT_COLUMNS = ["id_fato", "id_servico", "id_grupo", "id_tempo", "indicador", "valor", "source"]
 REPORT_VIEW = "vw_variacao_indicador"
 
+# Schemas of the mart tables; reads name them so an empty table reads as empty.
+SCHEMAS = {
+    "dim_servico": "id_servico bigint, nome_servico string",
+    "dim_grupo": "id_grupo bigint, nome_grupo string",
+    "dim_tempo": "id_tempo bigint, ano int, mes int, mes_ano date",
+    FACTS: ("id_fato bigint, id_servico bigint, id_grupo bigint, id_tempo bigint, indicador string, "
+            "valor decimal(20,3), source string"),
+}
+
 
 class StopRequested(RuntimeError):
     """Raised by a step hook to stop a load part way (used to exercise restarts)."""
@@ -53,7 +62,7 @@ class Mart:
         return f"{self.path.rstrip('/')}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.table_path(name))
 
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return tuple(self.read(n) for n in DIMENSIONS)
@@ -67,7 +76,8 @@ class Mart:
         """Write the given tables as a new mart (facts partitioned by source)."""
         mart = cls(spark, path)
         for name, df in zip(DIMENSIONS, (dim_servico, dim_grupo, dim_tempo)):
-            df.write.mode("overwrite").parquet(mart.table_path(name))
+            df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]).write.mode("overwrite").parquet(
+                mart.table_path(name))
         (facts.select(*FACT_COLUMNS).write.mode("overwrite")
          .partitionBy("source").parquet(mart.table_path(FACTS)))
         return mart
