@@ -47,6 +47,16 @@ SCHEMAS = {
 }
 
 
+def by_source(df: DataFrame) -> DataFrame:
+    """Rebalance rows by ``source`` before a write partitioned by it.
+
+    Without it every task writes one small file per workbook it holds.  The
+    rebalance hint lets adaptive execution pack small workbooks together and
+    split a workbook with many rows over several tasks.
+    """
+    return df.hint("rebalance", "source")
+
+
 class StopRequested(RuntimeError):
     """Raised by a step hook to stop a load part way (used to exercise restarts)."""
 
@@ -78,7 +88,7 @@ class Mart:
         for name, df in zip(DIMENSIONS, (dim_servico, dim_grupo, dim_tempo)):
             df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]).write.mode("overwrite").parquet(
                 mart.table_path(name))
-        (facts.select(*FACT_COLUMNS).write.mode("overwrite")
+        (by_source(facts.select(*FACT_COLUMNS)).write.mode("overwrite")
          .partitionBy("source").parquet(mart.table_path(FACTS)))
         return mart
 
@@ -86,7 +96,7 @@ class Mart:
         rows.write.mode("append").parquet(self.table_path(name))
 
     def write_facts(self, facts: DataFrame, mode: str) -> None:
-        writer = facts.select(*FACT_COLUMNS).write.partitionBy("source")
+        writer = by_source(facts.select(*FACT_COLUMNS)).write.partitionBy("source")
         if mode == "replace":
             (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .parquet(self.table_path(FACTS)))
@@ -106,15 +116,26 @@ class Staged:
     prepared: DataFrame
 
 
-def stage_workbooks(manifest: DataFrame, sheet_rows: DataFrame) -> Staged:
-    """Unpivot, count and gate every manifest workbook (nothing is written)."""
+def stage_workbooks(manifest: DataFrame, sheet_rows: DataFrame, materialise: bool = False) -> Staged:
+    """Unpivot, count and gate every manifest workbook.
+
+    With ``materialise`` the long rows and the per-workbook report are
+    checkpointed (in the cluster's checkpoint folder), so the sheets are
+    unpivoted once however many steps read the result.
+    """
     listed = manifest.select("source").distinct()
     sheet_rows = (sheet_rows.select("source", "sheet", "sheet_row", "cells")
                   .join(listed, "source", "left_semi"))
     layout = reshape.header_layout(sheet_rows)
+    if materialise:
+        layout = layout.checkpoint(eager=True)
     long_rows = reshape.wide_to_long(sheet_rows, layout=layout)
+    if materialise:
+        long_rows = long_rows.checkpoint(eager=True)
     counts = quality.workbook_counts(long_rows)
     report = quality.batch_gate(manifest, sheet_rows.select("source").distinct(), layout, counts)
+    if materialise:
+        report = report.checkpoint(eager=True)
     prepared = reshape.prepare_periods(long_rows, manifest)
     return Staged(long_rows, layout, report, prepared)
 
@@ -135,10 +156,8 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     of each finished step (``staged``, ``dimensions``, ``facts``).
     """
     step = on_step or (lambda name: None)
-    staged = stage_workbooks(manifest, sheet_rows)
-    report = staged.report.checkpoint(eager=True)
-    rows = loadable_rows(Staged(staged.long_rows, staged.layout, report, staged.prepared))
-    rows = rows.checkpoint(eager=True)
+    staged = stage_workbooks(manifest, sheet_rows, materialise=True)
+    rows = loadable_rows(staged).checkpoint(eager=True)
     step("staged")
 
     dim_servico, dim_grupo, dim_tempo = mart.dims()
@@ -167,7 +186,7 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
         step("snapshots")
     if publish:
         publish_report(mart)
-    return report
+    return staged.report
 
 
 def publish_report(mart: Mart, view: str = REPORT_VIEW) -> None:

@@ -74,17 +74,26 @@ def pct_change(series_rows: DataFrame) -> DataFrame:
                         F.col("rate").cast("double").alias("rate"))
 
 
-def _month_means(rated: DataFrame, scope: Sequence[str]) -> DataFrame:
-    keys = list(scope) + ["mes_ano"]
+def _cells(rated: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """One row per (scope, month, group): rate sum and count, and the last rate.
+
+    This is the only aggregate over the rated rows; month means are derived
+    from it, so the rows are scanned and shuffled once.
+    """
+    keys = list(scope) + ["mes_ano", "nome_grupo"]
     return rated.groupBy(*keys).agg(
-        F.avg("rate").alias("_mean"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rate").alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("rate", "seq").alias("_last_rate"),
     )
 
 
-def _last_rates(rated: DataFrame, scope: Sequence[str]) -> DataFrame:
-    keys = list(scope) + ["mes_ano", "nome_grupo"]
-    return rated.groupBy(*keys).agg(F.max_by("rate", "seq").alias("_last_rate"))
+def _month_means(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Unrounded mean of all rates per (scope, month), from the cell sums."""
+    keys = list(scope) + ["mes_ano"]
+    totals = cells.groupBy(*keys).agg(F.sum("_sum").alias("_total"), F.sum("_n").alias("rows"))
+    mean = (F.col("_total") / F.col("rows")).cast("decimal(38,18)")
+    return totals.select(*keys, mean.alias("_mean"), "rows")
 
 
 def _round2(col):
@@ -92,12 +101,17 @@ def _round2(col):
 
 
 def long_report(rated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per (scope, month, group): rounded mean rate and the group's deviation."""
+    """Per (scope, month, group): rounded mean rate and the group's deviation.
+
+    The month mean is a window sum over the cells of the month (one row per
+    group), not a join of the cells with their own aggregate, so the rated
+    rows are computed once.
+    """
     scope = list(scope)
-    means = _month_means(rated, scope)
-    cells = _last_rates(rated, scope)
-    joined = join_bounded(cells, means, scope + ["mes_ano"], "inner")
-    return joined.select(
+    cells = _cells(rated, scope)
+    month = Window.partitionBy(*scope, "mes_ano")
+    mean = (F.sum("_sum").over(month) / F.sum("_n").over(month)).cast("decimal(38,18)")
+    return cells.withColumn("_mean", mean).select(
         *scope, "mes_ano", "nome_grupo",
         _round2(F.col("_mean")).alias("mean_rate"),
         _round2(F.col("_last_rate") - F.col("_mean")).alias("deviation"),
@@ -112,7 +126,7 @@ def pooled_rates(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
 
 def monthly_mean(rated: DataFrame) -> DataFrame:
     """Rounded unweighted mean of all rates per month, with the row count."""
-    means = _month_means(rated, [])
+    means = _month_means(_cells(rated, []), [])
     return means.select("mes_ano", _round2(F.col("_mean")).alias("taxa_variacao_media"), "rows")
 
 
@@ -147,19 +161,19 @@ def variation_report(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
     rated = pooled_rates(facts, tempo, grupo, pattern)
     long = long_report(rated)
     if groups is None:
-        discovered = pivot_categories(facts, grupo, pattern)
-        if discovered.count() > MAX_PIVOT_COLUMNS:
+        discovered = pivot_categories(facts, grupo, pattern).orderBy("position")
+        found = discovered.limit(MAX_PIVOT_COLUMNS + 1).collect()
+        if len(found) > MAX_PIVOT_COLUMNS:
             raise ValueError(f"more than {MAX_PIVOT_COLUMNS} report columns; use the long report")
-        groups = [r.nome_grupo for r in discovered.orderBy("position").collect()]
+        groups = [r.nome_grupo for r in found]
     groups = list(groups)
-    means = long.select("mes_ano", F.col("mean_rate").alias("taxa_variacao_media")).distinct()
-    if not groups:
-        return means.orderBy("mes_ano")
-    wide = long.groupBy("mes_ano").pivot("nome_grupo", groups).agg(F.max("deviation"))
-    wide = wide.toDF("mes_ano", *[f"_c{i}" for i in range(len(groups))])
-    report = join_bounded(means, wide, "mes_ano", "left")
-    return (report.select("mes_ano", "taxa_variacao_media",
-                          *[F.col(f"_c{i}").alias(name) for i, name in enumerate(groups)])
+    # One row per month: the mean and a map from group to deviation.  A month
+    # holds at most one cell per group, so the map is as wide as the report row.
+    cells = long.groupBy("mes_ano").agg(
+        F.max("mean_rate").alias("taxa_variacao_media"),
+        F.map_from_entries(F.collect_list(F.struct("nome_grupo", "deviation"))).alias("_cells"))
+    return (cells.select("mes_ano", "taxa_variacao_media",
+                         *[F.col("_cells")[name].alias(name) for name in groups])
             .orderBy("mes_ano"))
 
 
