@@ -79,6 +79,19 @@ def variation_report_long(spark, folder):
     return variation.report_with_means(variation.pooled_rates(facts, tempo, grupo))
 
 
+def variation_report_mean_first(spark, folder):
+    """The long report with values averaged per group and month before the change."""
+    facts, tempo, grupo = _mart_tables(spark, folder)
+    return variation.variation_report_mean_first(facts, tempo, grupo)
+
+
+def published_view(spark, folder):
+    """The long report published as a view and read back through the catalog."""
+    facts, tempo, grupo = _mart_tables(spark, folder)
+    load_plan.publish_report_frames(facts, tempo, grupo)
+    return spark.table(load_plan.REPORT_VIEW)
+
+
 def variation_report_by_service(spark, folder):
     """Mean rate and deviations per service, series taken within service and group."""
     facts, tempo, grupo = _mart_tables(spark, folder)

@@ -191,9 +191,18 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
 
 def publish_report(mart: Mart, view: str = REPORT_VIEW) -> None:
     """Publish the long variation report over the mart as a temporary view."""
-    facts = mart.facts()
     _, dim_grupo, dim_tempo = mart.dims()
-    rated = variation.pooled_rates(facts, dim_tempo, dim_grupo)
+    publish_report_frames(mart.facts(), dim_tempo, dim_grupo, view)
+
+
+def publish_report_frames(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
+                          view: str = REPORT_VIEW) -> None:
+    """Register the long variation report over the given tables as a view.
+
+    The view is a plan, not a copy: reading it recomputes the report from the
+    current files, as a database view would.
+    """
+    rated = variation.pooled_rates(facts, tempo, grupo)
     variation.report_with_means(rated).createOrReplaceTempView(view)
 
 

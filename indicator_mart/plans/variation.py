@@ -197,6 +197,34 @@ def variation_report_all_indicators(facts: DataFrame, tempo: DataFrame, grupo: D
     return long_report(rated, ["indicador"])
 
 
+def mean_first_rates(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
+                     pattern: str = FLAGSHIP_PATTERN) -> DataFrame:
+    """Rates of each group's monthly average value (one row per group and month).
+
+    The values of a group in a month (several services or indicator spellings)
+    are averaged first; the change is then taken month over month.  A group's
+    series has at most one row per calendar month, so one window per group is
+    bounded by the number of months, not by the facts.
+    """
+    series = indicator_series(facts, tempo, grupo, pattern)
+    monthly = series.groupBy("nome_grupo", "mes_ano").agg(F.avg("valor").alias("valor"))
+    by_month = Window.partitionBy("nome_grupo").orderBy("mes_ano")
+    prev = F.lag("valor").over(by_month)
+    scaled = ((F.col("valor") - prev) * F.lit(100)).cast("decimal(28,7)")
+    rate = F.when(prev.isNull() | (prev == 0), F.lit(0).cast(RATE_TYPE)).otherwise(
+        (scaled / prev).cast(RATE_TYPE))
+    return monthly.select("nome_grupo", "mes_ano", rate.alias("rate"),
+                          F.row_number().over(by_month).cast("bigint").alias("seq"))
+
+
+def variation_report_mean_first(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
+                                pattern: str = FLAGSHIP_PATTERN) -> DataFrame:
+    """Long report over :func:`mean_first_rates`: month, group, rounded mean, deviation."""
+    return (long_report(mean_first_rates(facts, tempo, grupo, pattern))
+            .select("mes_ano", "nome_grupo", F.col("mean_rate").alias("taxa_variacao_media"), "deviation")
+            .orderBy("mes_ano", "nome_grupo"))
+
+
 def report_with_means(rated: DataFrame) -> DataFrame:
     """Long report of the flagship: month, group, rounded mean and deviation."""
     return (long_report(rated)

@@ -60,6 +60,16 @@ def test_group_in_two_services_is_one_series(spark):
     ]
 
 
+def test_mean_first_averages_services_before_the_change(spark):
+    rows = [(1, "OI", 1, R, "80"), (1, "OI", 2, R, "90"), (2, "OI", 1, R, "40"), (2, "OI", 2, R, "50"),
+            (1, "TIM", 1, R, "50"), (1, "TIM", 2, R, "55")]
+    long = variation.variation_report_mean_first(*make_mart(spark, rows))
+    assert report_rows(long) == [
+        (MONTHS[1], "OI", D("0.00"), D("0.00")), (MONTHS[1], "TIM", D("0.00"), D("0.00")),
+        (MONTHS[2], "OI", D("13.33"), D("3.33")), (MONTHS[2], "TIM", D("13.33"), D("-3.33")),
+    ]
+
+
 def test_deviation_uses_unrounded_mean(spark):
     rows = [(1, "NET", 1, R, "100"), (1, "NET", 2, R, "100.01"), (1, "SKY", 1, R, "100"), (1, "SKY", 2, R, "100")]
     wide = variation.variation_report(*make_mart(spark, rows))
