@@ -361,9 +361,8 @@ def time_dimension_upsert(spark, folder):
 def fact_key_lookup(spark, folder):
     """Prepared rows of loadable workbooks with their surrogate keys."""
     rows = _loadable(spark, folder).checkpoint(eager=True)
-    s = star.upsert_dimension(_t(spark, folder, "dim_servico"),
-                              rows.select(F.col("servico").alias("nome_servico")),
-                              ["nome_servico"], "id_servico")[0]
+    s = star.service_dimension_upsert(_t(spark, folder, "dim_servico"),
+                                      _t(spark, folder, "workbook_manifest").select("servico"))
     g = star.group_dimension_upsert(_t(spark, folder, "dim_grupo"), rows)
     t = star.time_dimension_upsert(_t(spark, folder, "dim_tempo"), rows)
     keyed = star.resolve_keys(rows, s, g, t)
