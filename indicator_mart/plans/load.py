@@ -106,6 +106,41 @@ class Mart:
             raise ValueError(f"unknown load mode {mode!r}")
 
 
+# Table and column descriptions of the star schema, registered with the tables.
+TABLE_COMMENTS = {
+    "dim_servico": ("Services (SMP mobile, STFC landline, SCM broadband, ...).",
+                    {"id_servico": "Surrogate key.", "nome_servico": "Service name, at most 50 characters."}),
+    "dim_grupo": ("Operator groups; names are exact text.",
+                  {"id_grupo": "Surrogate key.", "nome_grupo": "Group name, at most 100 characters."}),
+    "dim_tempo": ("Months.",
+                  {"id_tempo": "Surrogate key.", "ano": "Year.", "mes": "Month number.",
+                   "mes_ano": "First day of the month."}),
+    FACTS: ("One indicator value per service, group and month, as loaded from a workbook.",
+            {"id_fato": "Surrogate key, increasing in load order.", "id_servico": "Service key.",
+             "id_grupo": "Group key.", "id_tempo": "Month key.",
+             "indicador": "Indicator name as loaded, at most 200 characters.",
+             "valor": "Value, three decimals.", "source": "Workbook the fact came from."}),
+}
+
+
+def register_mart(mart: Mart, database: str) -> None:
+    """Register the mart's tables, with descriptions, in the session catalog.
+
+    The tables stay where they are (external tables over the mart folder); the
+    fact table's workbook partitions are discovered from its folders.
+    """
+    spark = mart.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{mart.path}/_catalog'")
+    for name, (table_comment, column_comments) in TABLE_COMMENTS.items():
+        columns = ", ".join(
+            f"`{col}` {typ} COMMENT '{column_comments[col]}'"
+            for col, typ in (c.split(" ", 1) for c in SCHEMAS[name].split(", ")))
+        partitioned = "PARTITIONED BY (source)" if name == FACTS else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
+                  f"{partitioned} LOCATION '{mart.table_path(name)}' COMMENT '{table_comment}'")
+    spark.sql(f"ALTER TABLE `{database}`.`{FACTS}` RECOVER PARTITIONS")
+
+
 @dataclass
 class Staged:
     """What a load derives from the workbooks before writing anything."""

@@ -136,3 +136,14 @@ def test_streams_equal_batch(spark, sf001):
     stream = jobs.streaming_workbook_load(spark, sf001)
     batch = jobs.batch_gate(spark, sf001)
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_mart_tables_registered_with_comments(spark):
+    mart = empty_mart(spark)
+    manifest, rows = base_inputs(spark)
+    load_plan.load_workbooks(mart, manifest, rows, mode="replace", publish=False)
+    load_plan.register_mart(mart, "mart_test")
+    assert spark.table("mart_test.fato_indicador").count() == 14
+    assert spark.table("mart_test.dim_grupo").count() == 3
+    described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE mart_test.dim_tempo").collect()}
+    assert described["mes_ano"] == "First day of the month."
