@@ -10,8 +10,8 @@ fact came from).  One load:
 2. materialises the prepared rows of loaded workbooks (a reliable checkpoint);
 3. appends absent services, groups and months to the dimensions with new ids
    (existing ids never change; re-running adds nothing);
-4. looks up the keys, numbers the facts above the largest id in use and writes
-   them: ``replace`` overwrites only the ``source`` partitions being loaded,
+4. looks up the keys, reserves a range of fact ids in a small control table
+   (no scan of the fact table), numbers the facts and writes them: ``replace`` overwrites only the ``source`` partitions being loaded,
    ``append`` adds them next to earlier facts of the same workbook;
 5. optionally writes long and cleaned CSV snapshots per workbook and publishes
    the variation report as a temporary view.
@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ SCHEMAS = {
     "dim_tempo": "id_tempo bigint, ano int, mes int, mes_ano date",
     FACTS: ("id_fato bigint, id_servico bigint, id_grupo bigint, id_tempo bigint, indicador string, "
             "valor decimal(20,3), source string"),
+    # Fact id ranges handed out by loads: one small row per load.
+    "fact_id_ranges": "first_id bigint, last_id bigint, reserved_at timestamp",
 }
 
 
@@ -90,8 +93,35 @@ class Mart:
                 mart.table_path(name))
         (by_source(facts.select(*FACT_COLUMNS)).write.mode("overwrite")
          .partitionBy("source").parquet(mart.table_path(FACTS)))
+        # Record the ids in use once, so later loads need not scan the facts.
+        (mart.read(FACTS).agg(F.coalesce(F.min("id_fato"), F.lit(0)).alias("first_id"),
+                              F.coalesce(F.max("id_fato"), F.lit(0)).alias("last_id"))
+         .withColumn("reserved_at", F.current_timestamp())
+         .write.mode("overwrite").parquet(mart.table_path("fact_id_ranges")))
         return mart
 
+    def reserve_fact_ids(self, count: int) -> int:
+        """Reserve ``count`` new fact ids and return the first.
+
+        The range is recorded before any fact is written, so a load stopped
+        after its reservation leaves a gap, never a reused id.  A mart without
+        the range table (facts written elsewhere) is scanned once for its
+        largest id.
+        """
+        ranges_path = self.table_path("fact_id_ranges")
+        try:
+            last = self.spark.read.schema(SCHEMAS["fact_id_ranges"]).parquet(ranges_path).agg(
+                F.max("last_id").alias("m")).collect()[0]["m"]
+        except AnalysisException:
+            last = None
+        if last is None:
+            last = star.max_id(self.facts(), "id_fato")
+        first = int(last) + 1
+        (self.spark.createDataFrame([(first, first + count - 1)], "first_id bigint, last_id bigint")
+         .withColumn("reserved_at", F.current_timestamp())
+         .write.mode("append").parquet(ranges_path))
+        return first
+
     def append_dimension(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.table_path(name))
 
@@ -208,7 +238,7 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
 
     dim_servico, dim_grupo, dim_tempo = mart.dims()
     keyed = star.resolve_keys(rows, dim_servico, dim_grupo, dim_tempo)
-    start = star.max_id(mart.facts(), "id_fato") + 1
+    start = mart.reserve_fact_ids(rows.count())
     facts = star.number_rows(keyed.select("id_servico", "id_grupo", "id_tempo", "indicador",
                                           "valor", "source"), "id_fato", start)
     mart.write_facts(facts, mode)

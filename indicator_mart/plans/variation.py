@@ -172,9 +172,18 @@ def variation_report(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
     cells = long.groupBy("mes_ano").agg(
         F.max("mean_rate").alias("taxa_variacao_media"),
         F.map_from_entries(F.collect_list(F.struct("nome_grupo", "deviation"))).alias("_cells"))
-    return (cells.select("mes_ano", "taxa_variacao_media",
-                         *[F.col("_cells")[name].alias(name) for name in groups])
-            .orderBy("mes_ano"))
+    # One SQL projection string per column, sent in a single call: building
+    # hundreds of Column objects one by one costs more than running the query.
+    lookups = [f"_cells[{_sql_string(name)}] AS {_sql_name(name)}" for name in groups]
+    return cells.selectExpr("mes_ano", "taxa_variacao_media", *lookups).orderBy("mes_ano")
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(text: str) -> str:
+    return "`" + text.replace("`", "``") + "`"
 
 
 def variation_report_by_service(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,

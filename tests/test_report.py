@@ -87,6 +87,14 @@ def test_explicit_columns_bind_by_name(spark):
     assert report_rows(wide)[1] == (MONTHS[2], D("11.25"), None, D("-1.25"))
 
 
+def test_column_names_keep_exact_text(spark):
+    odd = ["O'BRIEN TEL", "A`B", "C\\D", "VOXA", "Voxa", "VOXA "]
+    rows = [(1, g, m, R, str(50 + m)) for g in odd for m in (1, 2)]
+    wide = variation.variation_report(*make_mart(spark, rows))
+    assert wide.columns[2:] == sorted(odd)
+    assert len(report_rows(wide)) == 2
+
+
 def test_no_matching_rows_gives_empty_report(spark):
     rows = [(1, "OI", 1, OTHER, "80")]
     assert variation.variation_report(*make_mart(spark, rows)).count() == 0
