@@ -20,7 +20,7 @@ from indicator_mart.functions.text import canonical_name, fold_name
 from indicator_mart.operators import quality, reshape, star, stats
 from indicator_mart.plans import load as load_plan
 from indicator_mart.plans import snapshots, variation
-from indicator_mart.session import new_scratch_dir
+from indicator_mart.session import materialise, new_scratch_dir
 from indicator_mart.sources import fetch as fetch_source
 from indicator_mart.sources import manifest as manifest_source
 from indicator_mart.streaming import report as report_stream
@@ -360,7 +360,7 @@ def time_dimension_upsert(spark, folder):
 
 def fact_key_lookup(spark, folder):
     """Prepared rows of loadable workbooks with their surrogate keys."""
-    rows = _loadable(spark, folder).checkpoint(eager=True)
+    rows = materialise(_loadable(spark, folder))
     s = star.service_dimension_upsert(_t(spark, folder, "dim_servico"),
                                       _t(spark, folder, "workbook_manifest").select("servico"))
     g = star.group_dimension_upsert(_t(spark, folder, "dim_grupo"), rows)
@@ -404,7 +404,7 @@ def fact_reload_modes(spark, folder):
         report = load_plan.load_workbooks(mart, manifest, sheet, mode=mode, publish=False)
         loaded = report.where(F.col("status") == "loaded").select("source")
         once = load_plan.fact_counts(mart).select("source", F.col("fact_rows").alias("once"))
-        once = once.join(loaded, "source", "left_semi").checkpoint(eager=True)
+        once = materialise(once.join(loaded, "source", "left_semi"))
         load_plan.load_workbooks(mart, manifest, sheet, mode=mode, publish=False)
         twice = load_plan.fact_counts(mart).select("source", F.col("fact_rows").alias("twice"))
         parts.append(once.join(twice, "source", "inner")
@@ -435,13 +435,12 @@ def ordered_batch_loads(spark, folder):
     manifest, sheet = _t(spark, folder, "workbook_manifest"), _sheet(spark, folder)
     years = [r.ano for r in manifest.select("ano").distinct().orderBy("ano").collect()]
     seen = mart.read("dim_grupo").select("nome_grupo", "id_grupo", F.lit(None).cast("int").alias("ano"))
-    snapshots_ = [seen.checkpoint(eager=True)]
+    snapshots_ = [materialise(seen)]
     for year in years:
         load_plan.load_workbooks(mart, manifest.where(F.col("ano") == year), sheet,
                                  mode="replace", publish=False)
-        snapshots_.append(mart.read("dim_grupo").select("nome_grupo", "id_grupo",
-                                                        F.lit(year).cast("int").alias("ano"))
-                          .checkpoint(eager=True))
+        snapshots_.append(materialise(mart.read("dim_grupo").select(
+            "nome_grupo", "id_grupo", F.lit(year).cast("int").alias("ano"))))
     history = reduce(DataFrame.unionByName, snapshots_)
     initial = snapshots_[0].select("nome_grupo").distinct().withColumn("_initial", F.lit(True))
     per_name = history.groupBy("nome_grupo").agg(

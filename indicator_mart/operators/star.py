@@ -13,11 +13,13 @@ offset plus its position in the partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.catalog import join_bounded
+from indicator_mart.session import materialise
 
 
 def max_id(dim: DataFrame, id_col: str) -> int:
@@ -41,6 +43,7 @@ def number_rows(materialised: DataFrame, id_col: str, start: int,
         "_pid", "_first",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
+    # One row per partition of ``df``: a bounded table, safe to broadcast.
     numbered = df.join(F.broadcast(offsets), "_pid", "inner")
     return (numbered.withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_mid") - F.col("_first"))
                                 .cast("bigint"))
@@ -50,7 +53,8 @@ def number_rows(materialised: DataFrame, id_col: str, start: int,
 def new_members(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Distinct incoming natural keys that the dimension does not hold yet."""
     key = list(key)
-    wanted = incoming.select(*key).where(F.coalesce(*[F.col(k).isNotNull() for k in key]))
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    wanted = incoming.select(*key).where(present)
     return wanted.distinct().join(existing.select(*key), key, "left_anti")
 
 
@@ -66,7 +70,7 @@ def upsert_dimension(existing: DataFrame, incoming: DataFrame, key: Sequence[str
     added = new_members(existing, incoming, key)
     for name, expr in (extra or {}).items():
         added = added.withColumn(name, expr)
-    added = added.checkpoint(eager=True)
+    added = materialise(added)
     start = max_id(existing, id_col) + 1
     numbered = number_rows(added, id_col, start, order=list(key)).select(*existing.columns)
     return existing.unionByName(numbered), numbered

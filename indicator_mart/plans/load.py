@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.operators import quality, reshape, star
 from indicator_mart.plans import snapshots, variation
+from indicator_mart.session import materialise
 
 DIMENSIONS = ("dim_servico", "dim_grupo", "dim_tempo")
 FACTS = "fato_indicador"
@@ -193,14 +194,14 @@ def stage_workbooks(manifest: DataFrame, sheet_rows: DataFrame, materialise: boo
                   .join(listed, "source", "left_semi"))
     layout = reshape.header_layout(sheet_rows)
     if materialise:
-        layout = layout.checkpoint(eager=True)
+        layout = materialise(layout)
     long_rows = reshape.wide_to_long(sheet_rows, layout=layout)
     if materialise:
-        long_rows = long_rows.checkpoint(eager=True)
+        long_rows = materialise(long_rows)
     counts = quality.workbook_counts(long_rows)
     report = quality.batch_gate(manifest, sheet_rows.select("source").distinct(), layout, counts)
     if materialise:
-        report = report.checkpoint(eager=True)
+        report = materialise(report)
     prepared = reshape.prepare_periods(long_rows, manifest)
     return Staged(long_rows, layout, report, prepared)
 
@@ -222,7 +223,7 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     """
     step = on_step or (lambda name: None)
     staged = stage_workbooks(manifest, sheet_rows, materialise=True)
-    rows = loadable_rows(staged).checkpoint(eager=True)
+    rows = materialise(loadable_rows(staged))
     step("staged")
 
     dim_servico, dim_grupo, dim_tempo = mart.dims()

@@ -72,3 +72,13 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint: the files survive the loss of the executors that
+    computed them, unlike a local checkpoint or a cache.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
