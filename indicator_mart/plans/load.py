@@ -182,10 +182,10 @@ class Staged:
     prepared: DataFrame
 
 
-def stage_workbooks(manifest: DataFrame, sheet_rows: DataFrame, materialise: bool = False) -> Staged:
+def stage_workbooks(manifest: DataFrame, sheet_rows: DataFrame, keep: bool = False) -> Staged:
     """Unpivot, count and gate every manifest workbook.
 
-    With ``materialise`` the long rows and the per-workbook report are
+    With ``keep`` the long rows and the per-workbook report are
     checkpointed (in the cluster's checkpoint folder), so the sheets are
     unpivoted once however many steps read the result.
     """
@@ -193,14 +193,14 @@ def stage_workbooks(manifest: DataFrame, sheet_rows: DataFrame, materialise: boo
     sheet_rows = (sheet_rows.select("source", "sheet", "sheet_row", "cells")
                   .join(listed, "source", "left_semi"))
     layout = reshape.header_layout(sheet_rows)
-    if materialise:
+    if keep:
         layout = materialise(layout)
     long_rows = reshape.wide_to_long(sheet_rows, layout=layout)
-    if materialise:
+    if keep:
         long_rows = materialise(long_rows)
     counts = quality.workbook_counts(long_rows)
     report = quality.batch_gate(manifest, sheet_rows.select("source").distinct(), layout, counts)
-    if materialise:
+    if keep:
         report = materialise(report)
     prepared = reshape.prepare_periods(long_rows, manifest)
     return Staged(long_rows, layout, report, prepared)
@@ -222,7 +222,7 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     of each finished step (``staged``, ``dimensions``, ``facts``).
     """
     step = on_step or (lambda name: None)
-    staged = stage_workbooks(manifest, sheet_rows, materialise=True)
+    staged = stage_workbooks(manifest, sheet_rows, keep=True)
     rows = materialise(loadable_rows(staged))
     step("staged")
 
