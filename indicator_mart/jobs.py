@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.catalog import read_table
+from indicator_mart.catalog import read_table, table_path
 from indicator_mart.functions.measures import parse_measure
 from indicator_mart.functions.periods import parse_month_label
 from indicator_mart.functions.text import canonical_name, fold_name
@@ -377,7 +377,7 @@ def _new_mart(spark, folder, purpose):
     path = new_scratch_dir(spark, purpose)
     return load_plan.Mart.create(spark, f"{path}/mart", _t(spark, folder, "dim_servico"),
                                  _t(spark, folder, "dim_grupo"), _t(spark, folder, "dim_tempo"),
-                                 _t(spark, folder, "fato_indicador")), path
+                                 base_facts=table_path(folder, "fato_indicador")), path
 
 
 def workbook_load_replace(spark, folder):

@@ -30,6 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicator_mart.catalog import join_bounded
 from indicator_mart.operators import quality, reshape, star
 from indicator_mart.plans import snapshots, variation
 from indicator_mart.session import materialise
@@ -48,7 +49,10 @@ SCHEMAS = {
             "valor decimal(20,3), source string"),
     # Fact id ranges handed out by loads: one small row per load.
     "fact_id_ranges": "first_id bigint, last_id bigint, reserved_at timestamp",
+    # Workbooks whose base facts a replace-mode load superseded.
+    "retired_sources": "source string, retired_at timestamp",
 }
+RETIRED = "retired_sources"
 
 
 def by_source(df: DataFrame) -> DataFrame:
@@ -67,10 +71,19 @@ class StopRequested(RuntimeError):
 
 @dataclass
 class Mart:
-    """A star schema stored as Parquet tables under one folder."""
+    """A star schema stored as Parquet tables under one folder.
+
+    Facts live in two parts.  ``base_facts`` (optional) is a read-only table of
+    earlier facts, never rewritten.  Loads write into ``fato_indicador`` under
+    the mart folder, partitioned by ``source``.  A replace-mode load of a
+    workbook overwrites its partition there and lists the workbook in
+    ``retired_sources``, which hides the workbook's base rows.  So a load
+    writes only the workbooks it loads, however large the history is.
+    """
 
     spark: SparkSession
     path: str
+    base_facts: str | None = None
 
     def table_path(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
@@ -81,22 +94,36 @@ class Mart:
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return tuple(self.read(n) for n in DIMENSIONS)
 
-    def facts(self) -> DataFrame:
+    def loaded_facts(self) -> DataFrame:
         return self.read(FACTS).select(*FACT_COLUMNS)
 
+    def facts(self) -> DataFrame:
+        """All current facts: base rows of workbooks not replaced, plus loaded rows."""
+        loaded = self.loaded_facts()
+        if self.base_facts is None:
+            return loaded
+        base = self.spark.read.parquet(self.base_facts).select(*FACT_COLUMNS)
+        retired = self.read(RETIRED).select("source").distinct()
+        return join_bounded(base, retired, "source", "left_anti").unionByName(loaded)
+
     @classmethod
     def create(cls, spark: SparkSession, path: str, dim_servico: DataFrame, dim_grupo: DataFrame,
-               dim_tempo: DataFrame, facts: DataFrame) -> "Mart":
-        """Write the given tables as a new mart (facts partitioned by source)."""
-        mart = cls(spark, path)
+               dim_tempo: DataFrame, base_facts: str | None = None) -> "Mart":
+        """Start a mart from the given dimensions and, optionally, a base fact table.
+
+        The base table is referenced, not copied; its largest fact id is read
+        once and recorded so that loads number their facts above it.
+        """
+        mart = cls(spark, path, base_facts)
         for name, df in zip(DIMENSIONS, (dim_servico, dim_grupo, dim_tempo)):
             df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]).write.mode("overwrite").parquet(
                 mart.table_path(name))
-        (by_source(facts.select(*FACT_COLUMNS)).write.mode("overwrite")
-         .partitionBy("source").parquet(mart.table_path(FACTS)))
-        # Record the ids in use once, so later loads need not scan the facts.
-        (mart.read(FACTS).agg(F.coalesce(F.min("id_fato"), F.lit(0)).alias("first_id"),
-                              F.coalesce(F.max("id_fato"), F.lit(0)).alias("last_id"))
+        for name in (FACTS, RETIRED):
+            spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(mart.table_path(name))
+        last = 0
+        if base_facts is not None:
+            last = star.max_id(spark.read.parquet(base_facts), "id_fato")
+        (spark.createDataFrame([(0, last)], "first_id bigint, last_id bigint")
          .withColumn("reserved_at", F.current_timestamp())
          .write.mode("overwrite").parquet(mart.table_path("fact_id_ranges")))
         return mart
@@ -105,16 +132,10 @@ class Mart:
         """Reserve ``count`` new fact ids and return the first.
 
         The range is recorded before any fact is written, so a load stopped
-        after its reservation leaves a gap, never a reused id.  A mart without
-        the range table (facts written elsewhere) is scanned once for its
-        largest id.
+        after its reservation leaves a gap, never a reused id.
         """
         ranges_path = self.table_path("fact_id_ranges")
-        try:
-            last = self.spark.read.schema(SCHEMAS["fact_id_ranges"]).parquet(ranges_path).agg(
-                F.max("last_id").alias("m")).collect()[0]["m"]
-        except AnalysisException:
-            last = None
+        last = self.read("fact_id_ranges").agg(F.max("last_id").alias("m")).collect()[0]["m"]
         if last is None:
             last = star.max_id(self.facts(), "id_fato")
         first = int(last) + 1
@@ -126,11 +147,22 @@ class Mart:
     def append_dimension(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.table_path(name))
 
-    def write_facts(self, facts: DataFrame, mode: str) -> None:
+    def write_facts(self, facts: DataFrame, mode: str, sources: DataFrame | None = None) -> None:
+        """Write loaded facts; ``replace`` supersedes every earlier fact of their workbooks.
+
+        The facts are written before their workbooks are retired from the
+        base: a load stopped in between shows a workbook twice until it is
+        rerun, never not at all.  ``sources`` lists the workbooks being written
+        (taken from ``facts`` when not given).
+        """
         writer = by_source(facts.select(*FACT_COLUMNS)).write.partitionBy("source")
         if mode == "replace":
             (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .parquet(self.table_path(FACTS)))
+            if self.base_facts is not None:
+                written = (sources if sources is not None else facts).select("source").distinct()
+                (written.withColumn("retired_at", F.current_timestamp())
+                 .write.mode("append").parquet(self.table_path(RETIRED)))
         elif mode == "append":
             writer.mode("append").parquet(self.table_path(FACTS))
         else:
@@ -158,18 +190,29 @@ def register_mart(mart: Mart, database: str) -> None:
     """Register the mart's tables, with descriptions, in the session catalog.
 
     The tables stay where they are (external tables over the mart folder); the
-    fact table's workbook partitions are discovered from its folders.
+    loaded facts' workbook partitions are discovered from their folders.  With a
+    base fact table, ``fato_indicador`` is a view joining base and loaded facts.
     """
     spark = mart.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{mart.path}/_catalog'")
+    loaded_name = FACTS if mart.base_facts is None else f"{FACTS}_loaded"
     for name, (table_comment, column_comments) in TABLE_COMMENTS.items():
         columns = ", ".join(
             f"`{col}` {typ} COMMENT '{column_comments[col]}'"
             for col, typ in (c.split(" ", 1) for c in SCHEMAS[name].split(", ")))
         partitioned = "PARTITIONED BY (source)" if name == FACTS else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
+        table = loaded_name if name == FACTS else name
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) USING parquet "
                   f"{partitioned} LOCATION '{mart.table_path(name)}' COMMENT '{table_comment}'")
-    spark.sql(f"ALTER TABLE `{database}`.`{FACTS}` RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE `{database}`.`{loaded_name}` RECOVER PARTITIONS")
+    if mart.base_facts is not None:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{RETIRED}` (source string, retired_at timestamp) "
+                  f"USING parquet LOCATION '{mart.table_path(RETIRED)}'")
+        cols = ", ".join(FACT_COLUMNS)
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{FACTS}` AS "
+                  f"SELECT {cols} FROM parquet.`{mart.base_facts}` "
+                  f"WHERE source NOT IN (SELECT source FROM `{database}`.`{RETIRED}`) "
+                  f"UNION ALL SELECT {cols} FROM `{database}`.`{loaded_name}`")
 
 
 @dataclass
@@ -242,7 +285,7 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     start = mart.reserve_fact_ids(rows.count())
     facts = star.number_rows(keyed.select("id_servico", "id_grupo", "id_tempo", "indicador",
                                           "valor", "source"), "id_fato", start)
-    mart.write_facts(facts, mode)
+    mart.write_facts(facts, mode, sources=rows.select("source"))
     step("facts")
 
     if snapshot_dir is not None:

@@ -20,9 +20,7 @@ def empty_mart(spark):
         spark, path,
         spark.createDataFrame([], "id_servico bigint, nome_servico string"),
         spark.createDataFrame([], "id_grupo bigint, nome_grupo string"),
-        spark.createDataFrame([], "id_tempo bigint, ano int, mes int, mes_ano date"),
-        spark.createDataFrame([], "id_fato bigint, id_servico bigint, id_grupo bigint, id_tempo bigint, "
-                                  "indicador string, valor decimal(20,3), source string"))
+        spark.createDataFrame([], "id_tempo bigint, ano int, mes int, mes_ano date"))
 
 
 def report(mart):
