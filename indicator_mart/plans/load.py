@@ -51,8 +51,13 @@ SCHEMAS = {
     "fact_id_ranges": "first_id bigint, last_id bigint, reserved_at timestamp",
     # Workbooks whose base facts a replace-mode load superseded.
     "retired_sources": "source string, retired_at timestamp",
+    # Which base table and generation of loaded facts are current; one row per switch.
+    "fact_state": "generation int, base_facts string, switched_at timestamp",
 }
 RETIRED = "retired_sources"
+STATE = "fact_state"
+# Tables kept per generation: a compaction starts new, empty ones.
+GENERATIONAL = (FACTS, RETIRED)
 
 
 def by_source(df: DataFrame) -> DataFrame:
@@ -74,23 +79,69 @@ class Mart:
     """A star schema stored as Parquet tables under one folder.
 
     Facts live in two parts.  ``base_facts`` (optional) is a read-only table of
-    earlier facts, never rewritten.  Loads write into ``fato_indicador`` under
-    the mart folder, partitioned by ``source``.  A replace-mode load of a
+    earlier facts, never rewritten.  Loads write into ``fato_indicador_g<n>``
+    under the mart folder, partitioned by ``source``.  A replace-mode load of a
     workbook overwrites its partition there and lists the workbook in
-    ``retired_sources``, which hides the workbook's base rows.  So a load
+    ``retired_sources_g<n>``, which hides the workbook's base rows.  So a load
     writes only the workbooks it loads, however large the history is.
+    :meth:`compact` folds everything into a new base and starts generation
+    ``n + 1``; ``fact_state`` records which generation is current.
     """
 
     spark: SparkSession
     path: str
-    base_facts: str | None = None
+
+    def __post_init__(self):
+        self._state: tuple[int, str | None] | None = None
+
+    def _current(self) -> tuple[int, str | None]:
+        if self._state is None:
+            latest = (self.spark.read.schema(SCHEMAS[STATE]).parquet(f"{self.path.rstrip('/')}/{STATE}")
+                      .orderBy(F.col("generation").desc()).limit(1).collect())
+            self._state = (latest[0]["generation"], latest[0]["base_facts"]) if latest else (0, None)
+        return self._state
+
+    @property
+    def generation(self) -> int:
+        return self._current()[0]
+
+    @property
+    def base_facts(self) -> str | None:
+        return self._current()[1]
 
     def table_path(self, name: str) -> str:
-        return f"{self.path.rstrip('/')}/{name}"
+        root = self.path.rstrip("/")
+        if name in GENERATIONAL:
+            return f"{root}/{name}_g{self.generation}"
+        return f"{root}/{name}"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.table_path(name))
 
+    def _switch(self, generation: int, base_facts: str | None) -> None:
+        """Make a generation current.  The state table is only appended to, so a
+        stop before the append leaves the previous generation in effect."""
+        for name in GENERATIONAL:
+            self.spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(
+                f"{self.path.rstrip('/')}/{name}_g{generation}")
+        (self.spark.createDataFrame([(generation, base_facts)], "generation int, base_facts string")
+         .withColumn("switched_at", F.current_timestamp())
+         .write.mode("append").parquet(f"{self.path.rstrip('/')}/{STATE}"))
+        self._state = (generation, base_facts)
+
+    def compact(self) -> None:
+        """Fold the loaded facts into a new base table and start a new generation.
+
+        The current facts are written once to ``base_g<n>``; until the switch is
+        recorded the previous generation stays current, so a compaction
+        stopped part way changes nothing.  Earlier generations' folders are
+        left in place for the operator to remove.
+        """
+        generation = self.generation + 1
+        new_base = f"{self.path.rstrip('/')}/base_g{generation}"
+        by_source(self.facts()).write.mode("overwrite").parquet(new_base)
+        self._switch(generation, new_base)
+
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return tuple(self.read(n) for n in DIMENSIONS)
 
@@ -104,7 +155,8 @@ class Mart:
             return loaded
         base = self.spark.read.parquet(self.base_facts).select(*FACT_COLUMNS)
         retired = self.read(RETIRED).select("source").distinct()
-        return join_bounded(base, retired, "source", "left_anti").unionByName(loaded)
+        kept = join_bounded(base, retired, "source", "left_anti").select(*FACT_COLUMNS)
+        return kept.unionByName(loaded)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, dim_servico: DataFrame, dim_grupo: DataFrame,
@@ -114,12 +166,11 @@ class Mart:
         The base table is referenced, not copied; its largest fact id is read
         once and recorded so that loads number their facts above it.
         """
-        mart = cls(spark, path, base_facts)
+        mart = cls(spark, path)
         for name, df in zip(DIMENSIONS, (dim_servico, dim_grupo, dim_tempo)):
             df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]).write.mode("overwrite").parquet(
                 mart.table_path(name))
-        for name in (FACTS, RETIRED):
-            spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(mart.table_path(name))
+        mart._switch(0, base_facts)
         last = 0
         if base_facts is not None:
             last = star.max_id(spark.read.parquet(base_facts), "id_fato")

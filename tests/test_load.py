@@ -145,3 +145,19 @@ def test_mart_tables_registered_with_comments(spark):
     assert spark.table("mart_test.dim_grupo").count() == 3
     described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE mart_test.dim_tempo").collect()}
     assert described["mes_ano"] == "First day of the month."
+
+
+def test_compaction_keeps_facts_and_later_loads(spark):
+    mart = empty_mart(spark)
+    manifest, rows = base_inputs(spark)
+    load_plan.load_workbooks(mart, manifest, rows, mode="append", publish=False)
+    load_plan.load_workbooks(mart, manifest, rows, mode="append", publish=False)
+    before = sorted(tuple(r) for r in mart.facts().collect())
+    mart.compact()
+    assert mart.generation == 1
+    assert sorted(tuple(r) for r in mart.facts().collect()) == before
+    reopened = load_plan.Mart(spark, mart.path)
+    assert reopened.generation == 1 and reopened.facts().count() == 28
+    load_plan.load_workbooks(reopened, manifest, rows, mode="replace", publish=False)
+    assert reopened.facts().count() == 14
+    assert report(reopened) == FIRST_LOAD
