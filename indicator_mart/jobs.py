@@ -535,4 +535,5 @@ def streaming_workbook_load(spark, folder):
     query = load_stream.start_load_stream(spark, folder, mart, manifest, f"{path}/state",
                                           f"{path}/checkpoint", file_glob="sheet_rows.parquet")
     query.awaitTermination()
+    load_stream.flush(spark, mart, manifest, f"{path}/state")
     return load_stream.load_report(spark, manifest, f"{path}/state")

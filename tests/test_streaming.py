@@ -45,3 +45,33 @@ def test_report_stream_with_late_facts_and_restart(spark, sf001):
     batch = jobs.variation_report_long(spark, sf001)
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
+
+
+def test_workbook_stream_with_split_workbooks(spark, sf001):
+    from indicator_mart.plans import load as load_plan
+    from indicator_mart.streaming import workbook_load as load_stream
+
+    sheet_rows = read_table(spark, sf001, "sheet_rows")
+    manifest = read_table(spark, sf001, "workbook_manifest")
+    landing = tempfile.mkdtemp(prefix="sheets-landing-")
+    # Each workbook's header and first rows arrive in one file, the rest later.
+    for part, cond in enumerate([F.col("sheet_row") <= 20, F.col("sheet_row") > 20]):
+        sheet_rows.where(cond).coalesce(1).write.parquet(f"{landing}/part={part}")
+    mart = load_plan.Mart.create(spark, tempfile.mkdtemp(prefix="stream-mart-"),
+                                 read_table(spark, sf001, "dim_servico"), read_table(spark, sf001, "dim_grupo"),
+                                 read_table(spark, sf001, "dim_tempo"))
+    state = tempfile.mkdtemp(prefix="load-state-")
+    query = (spark.readStream.schema(load_stream._SHEET_SCHEMA).option("maxFilesPerTrigger", 1)
+             .option("recursiveFileLookup", "true").parquet(landing).writeStream
+             .foreachBatch(lambda df, bid: load_stream.process_batch(df, bid, mart, manifest, state))
+             .option("checkpointLocation", tempfile.mkdtemp(prefix="load-checkpoint-"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 2
+    load_stream.flush(spark, mart, manifest, state)
+    streamed = load_stream.load_report(spark, manifest, state)
+    batch = jobs.batch_gate(spark, sf001)
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
+    loaded = {r.source for r in batch.where(F.col("status") == "loaded").collect()}
+    assert {r.source for r in mart.facts().select("source").distinct().collect()} == loaded
