@@ -1,4 +1,7 @@
-"""The variation report on small hand-made marts and against exact arithmetic."""
+"""The variation report on small hand-made marts and against exact arithmetic.
+
+Group names and values of the hand-made marts are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

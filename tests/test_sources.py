@@ -1,4 +1,7 @@
-"""Manifest, fetch and id numbering on small made-up inputs."""
+"""Manifest, fetch and id numbering on small made-up inputs.
+
+File names, paths, addresses and file contents below are made up for the tests.
+"""
 
 import datetime as dt
 import os
