@@ -8,7 +8,6 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Byte size up to which Spark broadcasts a join side.  The planner compares it
 # with the size estimated from file statistics (dimension tables), and adaptive
