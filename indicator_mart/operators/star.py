@@ -60,7 +60,7 @@ def new_members(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
 
 def upsert_dimension(existing: DataFrame, incoming: DataFrame, key: Sequence[str], id_col: str,
                      extra: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Return ``(dimension after the upsert, new rows)``.
+    """Return ``(dimension after the upsert, new rows or None when nothing is new)``.
 
     New members are materialised with a reliable checkpoint (in the cluster's
     checkpoint folder) before they are numbered, so a recomputation cannot
@@ -71,6 +71,8 @@ def upsert_dimension(existing: DataFrame, incoming: DataFrame, key: Sequence[str
     for name, expr in (extra or {}).items():
         added = added.withColumn(name, expr)
     added = materialise(added)
+    if added.isEmpty():
+        return existing, None
     start = max_id(existing, id_col) + 1
     numbered = number_rows(added, id_col, start, order=list(key)).select(*existing.columns)
     return existing.unionByName(numbered), numbered

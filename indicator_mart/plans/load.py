@@ -194,8 +194,10 @@ class Mart:
          .write.mode("append").parquet(ranges_path))
         return first
 
-    def append_dimension(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.table_path(name))
+    def append_dimension(self, name: str, rows: DataFrame | None) -> None:
+        """Append new members (nothing to do when there are none)."""
+        if rows is not None:
+            rows.write.mode("append").parquet(self.table_path(name))
 
     def write_facts(self, facts: DataFrame, mode: str, sources: DataFrame | None = None) -> None:
         """Write loaded facts; ``replace`` supersedes every earlier fact of their workbooks.
