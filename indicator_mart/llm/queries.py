@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.llm import line_templates, packing, quality_rules, repeated_passages, simhash_groups
+from indicator_mart.llm import (
+    language_id,
+    line_templates,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+    simhash_groups,
+    url_filter,
+    vector_search,
+)
+from indicator_mart.session import materialise
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +62,35 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     """Every document's text without lines that recur across documents, and how many were dropped."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_templates.drop_boilerplate(docs, count_col="n_dropped")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The allow or block verdict of every page, aliases following the pages they lead to."""
+    return url_filter.judge_pages(_table(spark, folder, "pages"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from the labels of three folds of four."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.fit(docs.where(_fold(4) != 2))
+    found = language_id.predict(docs, model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of four folds of five."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    stats = materialise(docs.select("doc_id", quality_model.text_statistics("text").alias("stats")))
+    known = stats.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").where(_fold(5) != 0)
+    scored = quality_model.score(stats, quality_model.fit(known, calibrates=_fold(5) == 1))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    return vector_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -131,7 +131,8 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:n]) * down[:n])
 
 
-def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES,
+                block_rows: int = 100_000) -> Iterator[TextBlock]:
     """Cut a string column into blocks; a null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -147,7 +148,7 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
     row = 0
     while row < n:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
-        stop = min(stop, n)
+        stop = min(stop, n, row + block_rows)
         yield TextBlock(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row)
         row = stop
 
