@@ -15,6 +15,7 @@ from indicator_mart.llm import (
     language_id,
     line_templates,
     packing,
+    piece_sampling,
     quality_model,
     quality_rules,
     repeated_passages,
@@ -29,9 +30,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
-    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +95,12 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all others."""
     return vector_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's sampled pieces: their number and checksum, and that of the text they decode to."""
+    pieces = vocabulary_path("piece_bpe_32k.model")
+    encoded = piece_sampling.encode_sampled(_table(spark, folder, "documents"), pieces)
+    digest = encoded.select("doc_id", "pieces", (F.length("pieces") / 4).cast("long").alias("n_pieces"), F.crc32("pieces").alias("pieces_crc32"))
+    decoded = piece_sampling.decode(digest, pieces)
+    return decoded.withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")
