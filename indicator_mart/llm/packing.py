@@ -165,5 +165,6 @@ def pack_sequences(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
                 yield batch()
         if rows:
             yield batch()
+        encoder.clear()
 
     return docs.select(id_col, *[F.col(c).cast("string").alias(f"_{i}") for i, c in enumerate(texts)]).mapInArrow(pack, schema)

@@ -15,7 +15,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 LONG_WORD = 64
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?*%&$#|()\-]*)")
 
