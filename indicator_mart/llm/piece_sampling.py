@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 
 from indicator_mart.llm.textblocks import TextBlock, mix, text_blocks
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 SEED = 1
 FLATNESS = 10.0                  # piece number r weighs 1 / (r + FLATNESS): Zipf's law over the vocabulary's order
 _STEP = np.uint64(0x9E3779B97F4A7C15)
