@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 MEASURE_TYPE = "decimal(20,3)"
 
 # A plain decimal number with optional sign and exponent.
-MEASURE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+MEASURE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
-# Wide enough to hold every value that can still round into decimal(20,3),
-# with enough fraction digits that rounding to three places is exact in practice.
-_WIDE = "decimal(38,17)"
+# Wide enough to hold every value that can still round into decimal(20,3).
+# Further fraction digits are cut off first: rounding them would round twice.
+_WIDE = "decimal(38,20)"
 
 
 def parse_measure(text: Column) -> Column:
     """``decimal(20,3)`` value of a measure text, or null for a fault."""
-    wide = text.try_cast(_WIDE)
+    wide = F.regexp_replace(text, r"(\.\d{20})\d+", "$1").try_cast(_WIDE)
     rounded = F.round(wide, 3).try_cast(MEASURE_TYPE)
     return F.when(text.rlike(MEASURE_PATTERN), rounded)
 

@@ -32,11 +32,12 @@ def number_rows(materialised: DataFrame, id_col: str, start: int,
                 order: Sequence[str] = ()) -> DataFrame:
     """Add dense ids ``start, start+1, ...`` to a materialised frame.
 
-    With ``order`` the frame is range-partitioned and sorted first, so ids
-    follow that order.  The per-partition counts table has one row per
-    partition, whatever the data size.
+    The frame is read twice and must have the same partitions both times, so it
+    has to come straight from a checkpoint or a table.  With ``order`` it is
+    sorted and checkpointed again first, so ids follow that order.  The
+    per-partition counts table has one row per partition, whatever the data size.
     """
-    df = materialised.orderBy(*order) if order else materialised
+    df = materialise(materialised.orderBy(*order)) if order else materialised
     df = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     per_part = df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = per_part.select(

@@ -262,8 +262,8 @@ def register_mart(mart: Mart, database: str) -> None:
                   f"USING parquet LOCATION '{mart.table_path(RETIRED)}'")
         cols = ", ".join(FACT_COLUMNS)
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{FACTS}` AS "
-                  f"SELECT {cols} FROM parquet.`{mart.base_facts}` "
-                  f"WHERE source NOT IN (SELECT source FROM `{database}`.`{RETIRED}`) "
+                  f"SELECT {cols} FROM parquet.`{mart.base_facts}` b "
+                  f"WHERE NOT EXISTS (SELECT 1 FROM `{database}`.`{RETIRED}` r WHERE r.source = b.source) "
                   f"UNION ALL SELECT {cols} FROM `{database}`.`{loaded_name}`")
 
 
@@ -333,10 +333,9 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     step("dimensions")
 
     dim_servico, dim_grupo, dim_tempo = mart.dims()
-    keyed = star.resolve_keys(rows, dim_servico, dim_grupo, dim_tempo)
-    start = mart.reserve_fact_ids(rows.count())
-    facts = star.number_rows(keyed.select("id_servico", "id_grupo", "id_tempo", "indicador",
-                                          "valor", "source"), "id_fato", start)
+    # Ids first: the joins below may shuffle, and then have no fixed partitions.
+    numbered = star.number_rows(rows, "id_fato", mart.reserve_fact_ids(rows.count()))
+    facts = star.resolve_keys(numbered, dim_servico, dim_grupo, dim_tempo)
     mart.write_facts(facts, mode, sources=rows.select("source"))
     step("facts")
 

@@ -30,9 +30,6 @@ FLAGSHIP_PATTERN = "%resolvidas em 5 dias úteis%"
 
 REPORT_TYPE = "decimal(20,2)"
 
-# Upper bound on report columns discovered from the data; a wider report is
-# refused with an error instead of being built.
-MAX_PIVOT_COLUMNS = 5_000
 
 
 def _named_facts(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
@@ -161,11 +158,8 @@ def variation_report(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
     rated = pooled_rates(facts, tempo, grupo, pattern)
     long = long_report(rated)
     if groups is None:
-        discovered = pivot_categories(facts, grupo, pattern).orderBy("position")
-        found = discovered.limit(MAX_PIVOT_COLUMNS + 1).collect()
-        if len(found) > MAX_PIVOT_COLUMNS:
-            raise ValueError(f"more than {MAX_PIVOT_COLUMNS} report columns; use the long report")
-        groups = [r.nome_grupo for r in found]
+        # The names become columns of the plan; the long report needs none of this.
+        groups = [r.nome_grupo for r in pivot_categories(facts, grupo, pattern).orderBy("position").collect()]
     groups = list(groups)
     # One row per month: the mean and a map from group to deviation.  A month
     # holds at most one cell per group, so the map is as wide as the report row.

@@ -161,3 +161,28 @@ def test_compaction_keeps_facts_and_later_loads(spark):
     load_plan.load_workbooks(reopened, manifest, rows, mode="replace", publish=False)
     assert reopened.facts().count() == 14
     assert report(reopened) == FIRST_LOAD
+
+
+def test_facts_survive_shuffled_dimension_joins(spark):
+    """Every loaded row is stored once, with its own id, when no dimension is broadcast."""
+    months = [f"2015-{m:02d}" for m in range(1, 13)]
+    sheets, manifest = [], []
+    for number in range(12):
+        name = f"SMP20{number + 10}_A{number:07d}.ods"
+        manifest.append(manifest_row(name, "SMP", 2015))
+        sheets += sheet(name, ["GRUPO ECONÔMICO", "VARIÁVEL", *months],
+                        [[f"GRUPO {g}", R, *[str(g + m) for m in range(12)]] for g in range(40)])
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        mart = empty_mart(spark)
+        rows = spark.createDataFrame(sheets, SHEET_SCHEMA).repartition(7)
+        outcome = load_plan.load_workbooks(mart, spark.createDataFrame(manifest, MANIFEST_SCHEMA), rows)
+        loaded = outcome.agg(F.sum("loaded_rows")).first()[0]
+        stored = mart.facts().agg(F.count("*"), F.count_distinct("id_fato")).first()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tuple(stored) == (loaded, loaded) == (12 * 40 * 12,) * 2
