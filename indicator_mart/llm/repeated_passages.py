@@ -69,16 +69,19 @@ def _heads(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "head long, id long")
 
 
-def _contexts(docs: DataFrame, shared: Bitmap) -> DataFrame:
-    """The kept suffixes whose head may be shared, with hashes of the words around the head."""
-    sent = docs.sparkSession.sparkContext.broadcast(shared)
+def _contexts(docs: DataFrame, heads: Bitmap, without: Bitmap | None = None) -> DataFrame:
+    """The kept suffixes whose head is in ``heads`` and not in ``without``, with hashes of the words around the head."""
+    sent = docs.sparkSession.sparkContext.broadcast((heads, without))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, unwanted = sent.value
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
                 words, at, heads = suffix_starts(block)
-                hit = sent.value.has(heads)
+                hit = wanted.has(heads)
+                if unwanted is not None:
+                    hit &= ~unwanted.has(heads)
                 at, heads = at[hit], heads[hit]
                 if not len(at):
                     continue
@@ -167,15 +170,28 @@ def _matches(rows: DataFrame) -> DataFrame:
 
 
 def _crowd_matches(rows: DataFrame) -> DataFrame:
-    """The same for heads with very many suffixes: count every run of MIN_WORDS words around the head."""
-    before = F.explode(F.sequence(F.lit(0), F.lit(REACH))).alias("before")
-    runs = (rows.select("*", before).where(f"word >= before and after >= {REACH} - before")
-            .select("head", "id", "word", "before", F.expr("substring(left, 1, 4 * before)").alias("l"),
-                    F.expr(f"substring(right, 1, 4 * ({REACH} - before))").alias("r")))
-    shared = runs.groupBy("head", "before", "l", "r").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    start = F.col("word") - F.col("before")
-    return runs.join(shared, ["head", "before", "l", "r"]).select(
-        "id", start.alias("start"), (start + MIN_WORDS).alias("end"), (F.col("id") == F.col("least")).alias("first"))
+    """The same for heads with very many suffixes, without sorting them in one task.
+
+    Most of them stand between the same words, so every run of MIN_WORDS words
+    around the head is looked for once per distinct surrounding.  All runs of one
+    suffix overlap, so those of one role make a single span.
+    """
+    around = F.xxhash64("head", "left", "right").alias("around")
+    surroundings = rows.groupBy("head", "left", "right").agg(
+        F.min("id").alias("least"), F.max("id").alias("most"), F.max("word").alias("word"), F.max("after").alias("after"))
+    runs = (surroundings.select("*", around, F.explode(F.sequence(F.lit(0), F.lit(REACH))).alias("before"))
+            .where(f"word >= before and after >= {REACH} - before")
+            .select("around", "least", "most", "before", F.xxhash64(
+                "head", F.expr("substring(left, 1, 4 * before)"), F.expr(f"substring(right, 1, 4 * ({REACH} - before))")).alias("run")))
+    shared = runs.groupBy("before", "run").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
+    found = (runs.select("around", "before", "run").join(shared, ["before", "run"])
+             .groupBy("around").agg(F.collect_list(F.struct("before", "least")).alias("runs")))
+    placed = (rows.select("id", "word", around).join(found, "around")
+              .select("id", "word", "runs", F.explode(F.array(F.lit(True), F.lit(False))).alias("first"))
+              .withColumn("before", F.expr("transform(filter(runs, r -> (r.least = id) = first), r -> r.before)"))
+              .where(F.size("before") > 0))
+    return placed.select("id", (F.col("word") - F.array_max("before")).alias("start"),
+                         (F.col("word") - F.array_min("before") + MIN_WORDS).alias("end"), "first")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
@@ -192,13 +208,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     heads = materialise(_heads(texts).groupBy("head").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
                         .where("a < b").select("head", "n"))
-    rows = _contexts(texts, Bitmap(heads, "head"))
-    crowds = heads.where(F.col("n") > crowd).select("head")
+    shared, crowds = Bitmap(heads, "head"), heads.where(F.col("n") > crowd)
     if crowds.isEmpty():
-        found = _matches(rows)
+        found = _matches(_contexts(texts, shared))
     else:
-        rows = materialise(rows)
-        found = _matches(rows.join(crowds, "head", "left_anti")).union(_crowd_matches(rows.join(crowds, "head")))
+        crowded = Bitmap(crowds, "head")
+        found = _matches(_contexts(texts, shared, crowded)).union(_crowd_matches(materialise(_contexts(texts, crowded))))
     merged = _merge(F.sort_array(F.collect_set(F.struct("start", "end"))))
     return (found.groupBy("id", "first").agg(merged.alias("spans"))
             .select(F.col("id").alias(id_col), F.explode("spans").alias("s"), "first").select(id_col, "s.start", "s.end", "first"))
