@@ -250,7 +250,9 @@ def similar_fingerprints(values: DataFrame, distance: int, crowd: int = CROWD) -
                 held = [x[ready:] for x in held]
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
-    close = (rows.repartition("part", "key").sortWithinPartitions("part", "key").mapInArrow(compare, "a long, b long"))
+    # Not by the columns themselves: Spark leaves out a repartition that repeats the keys of
+    # the join above, and that join may then read its rows without keeping equal keys together.
+    close = (rows.repartition(F.xxhash64("part", "key")).sortWithinPartitions("part", "key").mapInArrow(compare, "a long, b long"))
     return close if links is None else close.union(links)
 
 
