@@ -28,6 +28,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table's path for a file stream, whether it is one file or a folder of part files.
+
+    A stream takes a plain path for a folder; a pattern may match either.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table."""
     return spark.read.parquet(table_path(folder, name))

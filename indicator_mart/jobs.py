@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.catalog import read_table, table_path
+from indicator_mart.catalog import read_table, stream_path, table_path
 from indicator_mart.functions.measures import parse_measure
 from indicator_mart.functions.periods import parse_month_label
 from indicator_mart.functions.text import canonical_name, fold_name
@@ -522,8 +522,8 @@ def streaming_variation_report(spark, folder):
     """The long report kept current by a stream over the facts."""
     path = new_scratch_dir(spark, "report-stream")
     query = report_stream.start_report_stream(
-        spark, folder, _t(spark, folder, "dim_tempo"), _t(spark, folder, "dim_grupo"),
-        f"{path}/state", f"{path}/checkpoint", file_glob="fato_indicador.parquet")
+        spark, stream_path(folder, "fato_indicador"), _t(spark, folder, "dim_tempo"), _t(spark, folder, "dim_grupo"),
+        f"{path}/state", f"{path}/checkpoint")
     query.awaitTermination()
     return report_stream.read_report(spark, f"{path}/state")
 
@@ -532,8 +532,8 @@ def streaming_workbook_load(spark, folder):
     """Workbooks loaded by a stream over the sheet rows; outcome per workbook."""
     mart, path = _new_mart(spark, folder, "load-stream")
     manifest = _t(spark, folder, "workbook_manifest")
-    query = load_stream.start_load_stream(spark, folder, mart, manifest, f"{path}/state",
-                                          f"{path}/checkpoint", file_glob="sheet_rows.parquet")
+    query = load_stream.start_load_stream(spark, stream_path(folder, "sheet_rows"), mart, manifest,
+                                          f"{path}/state", f"{path}/checkpoint")
     query.awaitTermination()
     load_stream.flush(spark, mart, manifest, f"{path}/state")
     return load_stream.load_report(spark, manifest, f"{path}/state")

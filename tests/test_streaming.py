@@ -75,3 +75,14 @@ def test_workbook_stream_with_split_workbooks(spark, sf001):
     assert batch.exceptAll(streamed).count() == 0
     loaded = {r.source for r in batch.where(F.col("status") == "loaded").collect()}
     assert {r.source for r in mart.facts().select("source").distinct().collect()} == loaded
+
+
+def test_report_stream_reads_a_table_of_several_files(spark, sf001, tmp_path):
+    for name in ("dim_tempo", "dim_grupo"):
+        read_table(spark, sf001, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    facts = read_table(spark, sf001, "fato_indicador")
+    for part in range(2):
+        facts.where(F.col("id_fato") % 2 == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/fato_indicador.parquet")
+    got = jobs.streaming_variation_report(spark, str(tmp_path))
+    want = jobs.variation_report_long(spark, sf001).select(*got.columns)
+    assert got.count() and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
