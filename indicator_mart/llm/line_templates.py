@@ -5,9 +5,11 @@ token with a digit is a variable field.  Lines of one leaf that agree in all
 other tokens share a template.  What is left in a leaf is generalised once more:
 a token that recurs in its place stays, any other becomes a variable field.
 
-A template is boilerplate when it recurs across documents and stands in varied
-surroundings.  Lines of copied documents also recur, but always between the same
-neighbours, so they are left for the document and passage operators.
+A template is boilerplate when it recurs across documents that otherwise differ:
+the nearest lines around it that do not recur are many different ones.  Documents
+of which nearly all words recur are copies, or cannot be told from copies.  They
+only show that a line is boilerplate if its direct neighbours vary; else their
+lines are left for the document and passage operators.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.llm.bitmap import Bitmap
@@ -26,12 +28,17 @@ from indicator_mart.session import materialise
 MIN_DOCUMENTS = 10
 LEADING = 2
 FIXED_SHARE = 0.6                # of a template's tokens that are not variable fields
+COPIED_SHARE = 0.75              # of a document's words in recurring lines, above which it may be a copy
 _FIELD = np.uint64(0x5BD1E995)
 _EDGE = np.uint64(1)
 
 
 def _parse(block: TextBlock) -> dict[str, np.ndarray]:
-    """The lines with a word: text, line number, leaf, template, neighbours' templates, token range."""
+    """The lines with a word: text, line number, leaf, template, neighbours' templates, token range.
+
+    ``size`` and ``words`` count the tokens of the line and of its text; ``copy``
+    is the same for texts of the same templates.
+    """
     starts, ends = block.words
     tokens = block.span_hashes(starts, ends)
     digits = np.flatnonzero((block.data >= 48) & (block.data <= 57))
@@ -47,8 +54,11 @@ def _parse(block: TextBlock) -> dict[str, np.ndarray]:
     same = text[1:] == text[:-1]
     before[1:][same] = template[:-1][same]
     after[:-1][same] = template[1:][same]
+    bounds = np.searchsorted(text, np.arange(block.n + 1))
+    tokens_before = np.concatenate([[0], np.cumsum(end - begin)])
     return {"text": text, "line": number, "leaf": leaf, "template": template, "before": before, "after": after,
-            "begin": begin, "end": end, "tokens": tokens}
+            "copy": run_hashes(template, bounds[:-1], bounds[1:])[text], "size": end - begin,
+            "words": np.diff(tokens_before[bounds])[text], "begin": begin, "end": end, "tokens": tokens}
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -56,7 +66,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    names = ["leaf", "template", "before", "after"]
+    hashes, counts = ["leaf", "template", "before", "after", "copy"], ["size", "words"]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,9 +75,10 @@ def _lines(texts: DataFrame) -> DataFrame:
                 found = _parse(block)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[block.first_row + found["text"]]), pa.array(found["line"].astype(np.int32)),
-                     *[pa.array(found[n].view(np.int64)) for n in names]], names=["key", "line", *names])
+                     *[pa.array(found[n].view(np.int64)) for n in hashes], *[pa.array(found[n].astype(np.int32)) for n in counts]],
+                    names=["key", "line", *hashes, *counts])
 
-    return texts.mapInArrow(parse, "key long, line int, leaf long, template long, before long, after long")
+    return texts.mapInArrow(parse, "key long, line int, leaf long, template long, before long, after long, copy long, size int, words int")
 
 
 def _tokens(texts: DataFrame, leaves: Bitmap) -> DataFrame:
@@ -96,35 +107,54 @@ def _frequent(lines: DataFrame, column: str, least: int) -> DataFrame:
             .where(F.col("documents") >= least))
 
 
-def _boilerplate(lines: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
-    """Templates that recur in varied surroundings: different lines before them, or after them."""
-    placed = lines.join(frequent, "template")
-    sides = placed.select("template", "documents", F.posexplode(F.array("before", "after")).alias("side", "neighbour"))
-    varied = (sides.groupBy("template", "documents", "side", "neighbour").agg(F.lit(1).alias("one"))
-              .groupBy("template", "documents", "side").agg(F.count("*").alias("places"))
-              .where((F.col("places") >= least) & (3 * F.col("places") >= F.col("documents"))))
-    return varied.select("template").distinct()
+def _surrounded(placed: DataFrame) -> DataFrame:
+    """Recurring lines with ``above`` and ``below``, the nearest lines that do not recur; null in a possible copy."""
+    document = Window.partitionBy("key")
+    repeated = F.count("*").over(Window.partitionBy("key", "line"))      # the same row may be there several times
+    found = placed.withColumn("weight", F.col("size") / repeated)
+    for name, beside, order in (("above", "before", F.col("line").asc()), ("below", "after", F.col("line").desc())):
+        lines = document.orderBy(order)
+        nearest = F.last("own").over(lines.rangeBetween(Window.unboundedPreceding, -1))
+        found = found.withColumn("outer", F.when(~F.col(beside).eqNullSafe(nearest), F.col(beside)))
+        found = found.withColumn(name, F.last("outer", ignorenulls=True).over(lines))
+    differs = F.sum("weight").over(document) <= COPIED_SHARE * F.col("words")
+    return found.select("template", "before", "after", "copy", *[F.when(differs, F.col(c)).alias(c) for c in ("above", "below")])
+
+
+def _boilerplate(placed: DataFrame, least: int) -> DataFrame:
+    """Templates that recur in varied surroundings; documents of the same lines count once."""
+    sides = ["before", "after", "copy", "above", "below"]
+    seen = _surrounded(placed).select("template", F.posexplode(F.array(*sides)).alias("side", "value")).where("value is not null")
+    places = (seen.groupBy("template", "side", "value").agg(F.lit(1).alias("one")).groupBy("template")
+              .agg(*[F.count_if(F.col("side") == i).alias(side) for i, side in enumerate(sides)]))
+    direct, outer = F.greatest("before", "after"), F.greatest("above", "below")
+    return places.where((outer >= least) | ((direct >= least) & (3 * direct >= F.col("copy")))).select("template")
 
 
 def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       least: int = MIN_DOCUMENTS) -> DataFrame:
     """Per row with boilerplate: ``key`` (hash of id and text) and ``lines``, the line numbers from 0."""
     texts = _keyed(docs, id_col, text_col)
-    lines = materialise(_lines(texts))
+    lines = materialise(_lines(texts)).withColumn("own", F.col("template"))
     frequent = materialise(_frequent(lines, "template", least))
-    dropped = lines.join(_boilerplate(lines, frequent, least), "template", "left_semi").select("key", "line")
 
     rare = lines.join(frequent, "template", "left_anti")
     leaves = materialise(_frequent(rare, "leaf", least))
-    loose = rare.join(leaves, "leaf", "left_semi").join(_tokens(texts, Bitmap(leaves, "leaf")), ["key", "line"])
-    placed = loose.select("key", "line", "leaf", "before", "after", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "token"))
-    fixed = placed.groupBy("leaf", "at", "token").agg(F.count("*").alias("c")).where(F.col("c") >= least).drop("c")
-    general = (placed.join(fixed, ["leaf", "at", "token"]).groupBy("key", "line", "leaf", "before", "after", "n")
+    loose = rare.join(leaves, "leaf", "left_semi")
+    tokens = loose.select("key", "line", "leaf").distinct().join(_tokens(texts, Bitmap(leaves, "leaf")).dropDuplicates(["key", "line"]), ["key", "line"])
+    split = tokens.select("key", "line", "leaf", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "token"))
+    fixed = split.groupBy("leaf", "at", "token").agg(F.count("*").alias("c")).where(F.col("c") >= least).drop("c")
+    general = (split.join(fixed, ["leaf", "at", "token"]).groupBy("key", "line", "leaf", "n")
                .agg(F.count("*").alias("fixed"), F.bit_xor(F.xxhash64("leaf", "at", "token")).alias("template"))
                .where(F.col("fixed") >= FIXED_SHARE * F.col("n")))
-    general = materialise(general.select("key", "line", "template", "before", "after"))
-    more = general.join(_boilerplate(general, _frequent(general, "template", least), least), "template", "left_semi")
-    return dropped.union(more.select("key", "line")).groupBy("key").agg(F.collect_set("line").alias("lines"))
+    general = materialise(general.select("key", "line", "template"))
+    general = general.join(_frequent(general, "template", least), "template", "left_semi")
+
+    columns = ["key", "line", "template", "own", "before", "after", "copy", "size", "words"]
+    placed = materialise(lines.join(frequent, "template", "left_semi").select(columns)
+                         .union(loose.drop("template").join(general, ["key", "line"]).select(columns)))
+    dropped = placed.join(_boilerplate(placed, least), "template", "left_semi")
+    return dropped.groupBy("key").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = MIN_DOCUMENTS,

@@ -145,6 +145,18 @@ def test_recurring_lines_go_and_copies_stay(frame):
     assert all(got[100 + i] == copy for i in range(30)) and got[200] is None and got[201] == ""
 
 
+def test_boilerplate_blocks_go_also_where_copies_hold_their_lines(frame):
+    r = random.Random(8)
+    footer = "Read more in our archive\nAll rights are with the authors\nBack to the first page"       # made up
+    rows = [(i, f"{_words(r, 12)}\n{_words(r, 14)}") for i in range(30)]
+    copied = [_words(r, 12) for _ in range(8)]
+    near = [(200 + i, [_words(r, 12) if k == i % 8 else line for k, line in enumerate(copied)]) for i in range(80)]
+    docs = frame([*[(i, f"{t}\n{footer}") for i, t in rows], *[(100 + i, "\n".join([*copied, footer])) for i in range(100)],
+                  *[(i, "\n".join([*lines, footer])) for i, lines in near]])
+    got = {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()}
+    assert got == dict(rows) | {100 + i: "\n".join(copied) for i in range(100)} | {i: "\n".join(lines) for i, lines in near}
+
+
 def test_packing_holds_every_token_once(frame, rows):
     limits = packing.Limits(tokens=256, segments=8, loss_tokens=200, waiting=16)
     pieces = packing.pack_sequences(frame(rows[:-1]), vocabulary_path(), limits=limits).collect()
