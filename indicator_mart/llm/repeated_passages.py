@@ -4,8 +4,8 @@ Of all suffixes of a text (one per word), only those are kept that start at a
 minimiser: a position whose eight-word hash is the smallest among neighbours.
 Equal passages select the same positions, so a shared passage of ``MIN_WORDS``
 words always has a kept suffix that runs on for ``HEAD`` words inside it.  The
-suffixes are sorted, neighbours that agree on the first ``HEAD`` words are
-compared, and each match is extended to the left and the right, word by word.
+suffixes are sorted by their first ``HEAD`` words, and among those that agree on
+them, every run of ``MIN_WORDS`` words around the head is looked for.
 
 Suffixes whose head occurs in one document only are dropped before the sort.
 """
@@ -100,46 +100,27 @@ def _contexts(docs: DataFrame, heads: Bitmap, without: Bitmap | None = None) ->
     return docs.mapInArrow(find, "head long, id long, word long, after long, left binary, right binary")
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading codes of the rows agree; absent words agree with nothing."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
+def _shared_runs(head: np.ndarray, ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs of MIN_WORDS words around each head other documents share, and where the document is the first.
 
-
-def _neighbour_matches(head: np.ndarray, ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
-    """Per suffix: words matched left and right of the head (-1: no match), and whether its document is the first.
-
-    Suffixes are sorted by what follows the head and once more by what comes
-    before it; in either order, each is compared with the nearest suffix of
-    another document before and after it.
+    Column k stands for the run that starts REACH - k words before the head.
     """
-    n = len(head)
-    reach = np.full((2, n), -1)
-    first = np.ones(n, bool)
-    for side in (right, left):
-        keys = np.concatenate([head.astype(">u8").view(np.uint8).reshape(n, 8), np.ascontiguousarray(side).view(np.uint8).reshape(n, -1),
-                               ids.view(np.uint64).astype(">u8").view(np.uint8).reshape(n, 8)], axis=1)
-        order = np.argsort(np.ascontiguousarray(keys).view(f"V{keys.shape[1]}").ravel(), kind="stable")
-        h, d, lo, ro = head[order], ids[order], left[order], right[order]
-        new = np.concatenate([[True], (d[1:] != d[:-1]) | (h[1:] != h[:-1])])
-        begin = np.flatnonzero(new)
-        run = np.cumsum(new) - 1
-        joined = np.zeros(n, bool)
-        before = begin[run] - 1
-        after = np.append(begin[1:], n)[run]
-        for other in (before, after):
-            at = np.flatnonzero((other >= 0) & (other < n))
-            at = at[h[at] == h[other[at]]]
-            a, b = _common(lo[at], lo[other[at]]), _common(ro[at], ro[other[at]])
-            long = a + b >= MIN_WORDS - HEAD
-            at, a, b = at[long], a[long], b[long]
-            reach[0, order[at]] = np.maximum(reach[0, order[at]], a)
-            reach[1, order[at]] = np.maximum(reach[1, order[at]], b)
-            if other is before:
-                joined[begin[run[at]]] = True
-        chain = np.flatnonzero(new & ~joined)
-        least = np.minimum.reduceat(d, chain)
-        first[order] &= d == np.repeat(least, np.diff(np.append(chain, n)))
-    return reach[0], reach[1], first
+    n, width = len(head), REACH + 1
+    near = left[:, ::-1]
+    codes = np.concatenate([near, head.view(np.uint64)[:, None], right], axis=1, dtype=np.uint64)
+    runs = window_hashes(codes.ravel(), width)[np.arange(n)[:, None] * codes.shape[1] + np.arange(width)]
+    inside = np.ones((n, 1), bool)
+    at = np.flatnonzero(np.concatenate([near != 0, inside], axis=1) & np.concatenate([inside, right != 0], axis=1))
+    shared, first = np.zeros(n * width, bool), np.zeros(n * width, bool)
+    if len(at):
+        at = at[np.argsort(runs.ravel()[at])]
+        run, owner = runs.ravel()[at], ids[at // width]
+        begin = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]]))
+        sizes = np.diff(np.append(begin, len(run)))
+        least = np.minimum.reduceat(owner, begin)
+        shared[at] = np.repeat(least < np.maximum.reduceat(owner, begin), sizes)
+        first[at] = owner == np.repeat(least, sizes)
+    return shared.reshape(n, width), first.reshape(n, width)
 
 
 def _matches(rows: DataFrame) -> DataFrame:
@@ -149,9 +130,10 @@ def _matches(rows: DataFrame) -> DataFrame:
         def done(table: pa.Table) -> pa.RecordBatch:
             head, ids, word = (table[c].to_numpy() for c in ("head", "id", "word"))
             sides = [np.frombuffer(b"".join(table[c].to_pylist()), ">u4").reshape(len(head), REACH) for c in ("left", "right")]
-            left, right, first = _neighbour_matches(head, ids, *sides)
-            hit = left >= 0
-            return pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (ids, word - left, word + HEAD + right, first)],
+            shared, first = _shared_runs(head, ids, *sides)
+            hit = shared.any(axis=1)
+            start, end = word - REACH + shared.argmax(axis=1), word + MIN_WORDS - shared[:, ::-1].argmax(axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (ids, start, end, (first | ~shared).all(axis=1))],
                                               names=["id", "start", "end", "first"])
 
         for batch in batches:

@@ -126,6 +126,18 @@ def test_repeated_passages_match_all_windows(frame, rows, crowd):
     assert got == want and want
 
 
+@pytest.mark.parametrize("crowd", [20_000, 1])
+def test_short_quotes_hide_no_passage(frame, crowd):
+    r = random.Random(9)
+    rows = []
+    for i in range(0, 3000, 100):
+        words = _words(r, 52).split()
+        rows += [(i + k, f"{_words(r, 30)} {' '.join(words)} {_words(r, 30)}") for k in range(2)]
+        rows += [(i + k, f"{_words(r, 30)} {' '.join(words[a:a + 45])} {_words(r, 30)}") for k in range(2, 42) for a in [r.randrange(8)]]
+    got = {(p.doc_id, p.start, p.end) for p in repeated_passages.repeated_passages(frame(rows), crowd=crowd).collect()}
+    assert got == {(i + k, 30, 82) for i in range(0, 3000, 100) for k in range(2)}
+
+
 def test_passages_stay_where_they_stand_first(frame):
     r = random.Random(5)
     passage = _words(r, 60)
