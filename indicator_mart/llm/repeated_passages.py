@@ -131,10 +131,12 @@ def _matches(rows: DataFrame) -> DataFrame:
             head, ids, word = (table[c].to_numpy() for c in ("head", "id", "word"))
             sides = [np.frombuffer(b"".join(table[c].to_pylist()), ">u4").reshape(len(head), REACH) for c in ("left", "right")]
             shared, first = _shared_runs(head, ids, *sides)
-            hit = shared.any(axis=1)
-            start, end = word - REACH + shared.argmax(axis=1), word + MIN_WORDS - shared[:, ::-1].argmax(axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (ids, start, end, (first | ~shared).all(axis=1))],
-                                              names=["id", "start", "end", "first"])
+            spans = []
+            for role, runs in ((True, shared & first), (False, shared & ~first)):
+                hit = runs.any(axis=1)
+                start, end = word - REACH + runs.argmax(axis=1), word + MIN_WORDS - runs[:, ::-1].argmax(axis=1)
+                spans.append([ids[hit], start[hit], end[hit], np.full(hit.sum(), role)])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*spans)], names=["id", "start", "end", "first"])
 
         for batch in batches:
             held.append(batch)
@@ -181,7 +183,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     One row per document, passage and role: id, ``start`` and ``end`` (word
     positions, the end excluded) and ``first``, true where no document with a
-    smaller id shares the passage.  Overlapping matches are merged.  Words are
+    smaller id shares the passage.  Overlapping matches of one role are merged;
+    passages of different roles may overlap, and every word of a passage stands
+    outside the ones that are not first in at least one document.  Words are
     what stands between ASCII white space, compared exactly.  Null and short
     texts have no passages; rows with a null id take no part, and rows with the
     same id count as one document.  Ids must be whole numbers.

@@ -146,6 +146,17 @@ def test_passages_stay_where_they_stand_first(frame):
     assert left == {1: f"one {passage} end", 2: "two end.", 4: None}
 
 
+def test_overlapping_passages_leave_every_word_somewhere(frame):
+    r = random.Random(10)
+    rows, words = [], set()
+    for i in range(0, 300, 10):
+        a, b, c = (" ".join(f"{name}{i}x{k}" for k in range(n)) for name, n in (("a", 25), ("b", 40), ("c", 25)))
+        rows += [(i + 1, f"{_words(r, 30)} {b} {c}"), (i + 2, f"{_words(r, 30)} {a} {b} {c} {_words(r, 30)}"), (i + 3, f"{a} {b} {_words(r, 30)}")]
+        words.update(f"{a} {b} {c}".split())
+    left = Counter(w for d in repeated_passages.keep_first_passages(frame(rows)).collect() for w in d.text.split())
+    assert words <= left.keys()
+
+
 def test_recurring_lines_go_and_copies_stay(frame):
     r = random.Random(6)
     # Two made-up footers, one with a number and one with a name as its variable field.
