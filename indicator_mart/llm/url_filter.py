@@ -72,19 +72,33 @@ def address(url: Column) -> Column:
                                           F.when(F.size(kept) > 0, F.array_join(kept, "&"))))
 
 
-def link_target(html: Column, url: Column) -> Column:
-    """Where a page's canonical link or immediate refresh leads; null without either.
-
-    Absolute addresses, and paths on the page's own host, are followed.
-    """
+def _resolved(target: Column, url: Column) -> Column:
+    """The absolute address of a link on a page; null for an empty one or one that leads to no host."""
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    below = F.regexp_replace(url_path(url), "[^/]*$", "")
+    full = (F.when(path.startswith("/"), path).when(path == "", url_path(url))
+            .otherwise(F.concat(F.when(below == "", F.lit("/")).otherwise(below), path)))
+    absolute = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+                .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+                .when((target != "") & (url_host(url) != ""),
+                      F.concat(F.lit("http://"), url_host(url), full, F.regexp_extract(target, r"(?s)[?#].*$", 0))))
+    parts = F.split(url_path(absolute), "/", -1)
+    last = F.element_at(parts, -1)
+    steps = F.aggregate(F.slice(parts, 2, F.size(parts)), F.expr("cast(array() as array<string>)"), lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part)))))
+    plain = F.concat(F.lit("/"), F.array_join(steps, "/"), F.when(last.isin(".", "..") & (F.size(steps) > 0), "/").otherwise(""))
+    return F.when(url_path(absolute).rlike(r"/\.\.?(/|$)"), F.concat(
+        F.lit("http://"), url_host(absolute), plain, F.regexp_extract(absolute, r"(?s)[?#].*$", 0))).otherwise(absolute)
+
+
+def link_targets(html: Column, url: Column) -> Column:
+    """Where a page's canonical link and its refresh lead, as an array; null for one that leads to no host."""
     canonical = F.regexp_extract(F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0),
                                  r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0),
                                r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    target = F.coalesce(F.nullif(canonical, F.lit("")), F.nullif(refresh, F.lit("")))
-    return (F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-            .when(target.startswith("/"), F.concat(F.lit("http://"), url_host(url), target))
-            .when(target.contains("://"), target))
+    return F.transform(F.filter(F.array(canonical, refresh), lambda t: t != ""), lambda t: _resolved(t, url))
 
 
 def judge_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -99,12 +113,11 @@ def judge_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     url = F.col(url_col)
     seen = materialise(pages.select(
         F.col(id_col), url_host(url).alias("host"), url_path(url).alias("path"), address(url).alias("_node"),
-        link_target(F.col(html_col), url).alias("_to")))
+        link_targets(F.col(html_col), url).alias("_links")))
     host, path, to = F.col("host"), F.col("path"), F.col("_to")
-    seen = seen.select("*", fitting_rule(host, path, rules, "name").alias("rule"),
-                       fitting_rule(host, path, rules, "verdict").alias("_own"), address(to).alias("_next"),
-                       fitting_rule(url_host(to), url_path(to), rules, "verdict").alias("_there"))
-    linked = seen.where("_next is not null")
+    linked = seen.select("_node", F.explode("_links").alias("_to")).select(
+        "_node", address(to).alias("_next"), fitting_rule(url_host(to), url_path(to), rules, "verdict").alias("_there")).where("_next is not null")
+    seen = seen.select("*", fitting_rule(host, path, rules, "name").alias("rule"), fitting_rule(host, path, rules, "verdict").alias("_own"))
     groups = materialise(connected_components(linked, "_node", "_next").select(F.col("node").alias("_node"), F.col("component").alias("_group")))
     decided = (seen.select("_node", F.col("_own").alias("v")).union(linked.select("_next", "_there"))
                .where("v is not null and _node is not null").distinct().join(groups, "_node", "left")

@@ -239,6 +239,19 @@ def test_aliases_follow_their_group_unless_one_is_allowed(spark):
     assert (got[4].host, got[4].path, got[8].rule, got[6].host) == ("d.com", "/q", "example.com/de/", "")
 
 
+def test_every_link_of_a_page_counts(spark):
+    def page(url, *targets):
+        return url, f'<link rel="canonical" href="{url}">' + "".join(f'<meta http-equiv="refresh" content="0; url={t}">' for t in targets)
+
+    pages = [page("http://a.com/x", "http://bad.net/"), page("http://b.com/in/deep/page?q=1", "../login.html"), page("http://b.com/in/login.html", "http://bad.net/"),
+             page("http://c.com", "start.html"), page("http://c.com/start.html", "//bad.net/c"), page("http://d.com/q/", "./next"), page("http://d.com/q/next", "/../bad"),
+             page("http://d.com/bad", "https://bad.net/x/../y"), page("http://e.com/x", "mailto:a@bad.net"), page("http://f.com/x", "?page=2"),
+             page("http://f.com/x?page=2", "http://bad.net")]
+    rows = [(i, *p) for i, p in enumerate(pages)]
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "allow" if i == 8 else "block" for i in range(len(pages))}
+
+
 def test_empty_tables(frame):
     empty = frame([])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
