@@ -282,7 +282,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                   distance: int = 3) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group."""
+    """The documents, with all their columns, that have the smallest id of their group.
+
+    With unique ids that is one row per group.  Rows that repeat the smallest id
+    all stay, and so do rows with a null id, which cannot be told apart by it.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle, distance)
     others = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     return docs.join(others, id_col, "left_anti")

@@ -101,6 +101,12 @@ def test_simhash_groups_match_all_pairs(frame, rows):
     assert {r.doc_id: r.component_id for r in got} == _groups(bits, 3)
 
 
+def test_repeated_smallest_and_null_ids_stay(frame):
+    text = _words(random.Random(11), 60)
+    kept = simhash_groups.one_per_group(frame([(1, text), (1, text), (2, text), (3, text), (None, text)])).collect()
+    assert Counter(r.doc_id for r in kept) == {1: 2, None: 1}
+
+
 @pytest.mark.parametrize("crowd", [30_000, 3])
 def test_crowded_fingerprints_lose_no_link(spark, crowd):
     r = random.Random(4)
