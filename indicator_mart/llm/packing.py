@@ -117,8 +117,9 @@ def pack_sequences(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     ``sequence_id`` and ``offset`` in the sequence.  With ``prompt_col``, that
     text comes first and bears no loss.  A null text counts as empty and still
     gives its end token; repeated rows are packed once each; an empty table gives
-    no pieces.  A task ends with sequences of power-of-two lengths, which are used
-    without padding.  Columns other than the named ones are not read.
+    no pieces.  What does not fill a sequence, as at the end of a task or among very
+    short texts, makes sequences of power-of-two lengths, which are used without
+    padding.  Columns other than the named ones are not read.
     """
     texts = [c for c in (prompt_col, text_col) if c]
     end = end_id.to_bytes(4, "little")
@@ -155,7 +156,8 @@ def pack_sequences(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
                     ids = b"".join([*encoded, end])
                     packer.add((key, ids), len(ids) // 4, len(encoded[-1]) // 4 + 1)
                     while packer.full():
-                        put(packer.sequence())
+                        for cut in _unpadded(packer.sequence(), limits.tokens):
+                            put(cut)
                 if len(rows) >= 1000:
                     yield batch()
         while packer.held:

@@ -202,6 +202,13 @@ def test_packing_holds_every_token_once(frame, rows):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 200 and len(parts) <= 8
 
 
+def test_short_texts_need_no_padding(frame):
+    limits = packing.Limits(tokens=64, segments=7, loss_tokens=64, waiting=8)
+    docs = frame([(i, None) for i in range(100)]).coalesce(1)            # one token each, the end
+    sizes = packing.pack_sequences(docs, vocabulary_path(), limits=limits).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    assert sum(r.n for r in sizes) == 100 and {r.n for r in sizes} <= {1, 2, 4, 8, 16, 32, 64}
+
+
 def test_sampled_pieces_decode_to_the_text(frame, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     first, other = (piece_sampling.encode_sampled(frame(rows), path, seed=s) for s in (1, 2))
