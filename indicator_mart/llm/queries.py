@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.llm import (
+    byte_pairs,
     language_id,
     line_templates,
     packing,
@@ -20,6 +21,7 @@ from indicator_mart.llm import (
     quality_rules,
     repeated_passages,
     simhash_groups,
+    source_divergence,
     url_filter,
     vector_search,
 )
@@ -104,3 +106,17 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     digest = encoded.select("doc_id", "pieces", (F.length("pieces") / 4).cast("long").alias("n_pieces"), F.crc32("pieces").alias("pieces_crc32"))
     decoded = piece_sampling.decode(digest, pieces)
     return decoded.withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-pair ids: their number and digest, and that of the text they decode to."""
+    vocabulary = vocabulary_path("byte_bpe_50k.json")
+    encoded = byte_pairs.encode(_table(spark, folder, "documents"), vocabulary)
+    decoded = byte_pairs.decode(encoded, vocabulary)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms each source overuses."""
+    return source_divergence.divergence(_table(spark, folder, "documents"))
