@@ -8,6 +8,13 @@ document that has it, so documents are counted exactly without carrying their id
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,19 +24,63 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"       # letters, and every sign beyond
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE, SMOOTHING = 1_000_000_000, 5
 TERMS_A_BLOCK = 1000
+PART_CHARS = 1_000_000
+_SPACE = re.compile(r"[\t-\r ]")
+_CHUNK_COLUMNS = ["lang", "source", "chunk", "block", "n", "bits"]
+
+
+def _chunks(docs: DataFrame) -> DataFrame:
+    """White-space chunks of ``lang, source, text`` rows: a row per block, with a bit per document that has it."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, group, held = TaskContext.get().partitionId() << 33, None, 0
+        found: dict[bytes, list[int]] = {}
+
+        def rows() -> pa.RecordBatch:
+            n, bits = np.array(list(found.values()), np.uint64).reshape(-1, 2).T
+            size = len(found)
+            batch = pa.RecordBatch.from_arrays(
+                [*(pa.repeat(pa.scalar(g, pa.string()), size) for g in group), pa.array([c.decode() for c in found], pa.string()),
+                 pa.array(np.full(size, number)), pa.array(n.view(np.int64)), pa.array(bits.view(np.int64))], names=_CHUNK_COLUMNS)
+            found.clear()
+            return batch
+
+        for batch in batches:
+            langs, sources, texts = batch.columns
+            for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), texts):
+                if (lang, source) != group or held == 64:
+                    if found:
+                        yield rows()
+                    number, group, held = number + 1, (lang, source), 0
+                bit = 1 << held
+                held += 1
+                for part in _parts(text.as_py()):
+                    for chunk, n in Counter(part.encode().split()).items():
+                        seen = found.get(chunk)
+                        if seen is None:
+                            found[chunk] = [n, bit]
+                        else:
+                            seen[0] += n
+                            seen[1] |= bit
+        if found:
+            yield rows()
+
+    # Sorted within its partition, so that a block is filled before the next source begins.
+    return docs.sortWithinPartitions("lang", "source").mapInArrow(count, "lang string, source string, chunk string, block long, n long, bits long")
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A long text in pieces cut at white space."""
+    at = 0
+    while cut := _SPACE.search(text, at + PART_CHARS):
+        yield text[at:cut.start()]
+        at = cut.end()
+    yield text[at:]
 
 
 def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``lang, source, term`` with ``documents`` that have the term and its ``occurrences``."""
-    text, lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (text_col, lang_col, source_col))
-    # Sorted within its partition, a block mostly holds documents of one source.
-    placed = (docs.select(text.alias("text"), lang.alias("lang"), source.alias("source"))
-              .sortWithinPartitions("lang", "source").withColumn("at", F.monotonically_increasing_id()))
-    block = ["lang", "source", "block", "chunk"]
-    chunks = (placed.select("lang", "source", F.shiftright("at", 6).alias("block"), F.expr("shiftleft(1L, cast(at & 63 as int))").alias("bit"),
-                            F.explode(F.split("text", r"[\x00-\x20]+")).alias("chunk"))
-              .groupBy(*block).agg(F.count("*").alias("n"), F.bit_or("bit").alias("bits")))
-    chunks = materialise(chunks)
+    named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
+    chunks = _chunks(named)
     terms = (chunks.select("chunk").distinct()
              .select("chunk", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(f"({TERM})"))).alias("term")))
     return (chunks.join(terms, "chunk").groupBy("lang", "source", "term", "block")
