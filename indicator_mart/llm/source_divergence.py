@@ -1,9 +1,9 @@
 """How far each source's use of words lies from that of its language.
 
 Texts are counted as white-space chunks; every distinct chunk is split into terms
-once, and its terms are joined back to the counts.  Blocks of 64 documents travel
-together: a chunk is one row per block, with its occurrences and one bit for every
-document that has it, so documents are counted exactly without carrying their ids.
+once, and its terms are joined back to the counts.  Documents that have a term are
+counted exactly, yet only the few terms near the threshold need a look at which
+documents they are.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indicator_mart.llm.bitmap import Bitmap
 from indicator_mart.session import materialise
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"       # letters, and every sign beyond ASCII
@@ -26,46 +28,67 @@ SCALE, SMOOTHING = 1_000_000_000, 5
 TERMS_A_BLOCK = 1000
 PART_CHARS = 1_000_000
 _SPACE = re.compile(r"[\t-\r ]")
-_CHUNK_COLUMNS = ["lang", "source", "chunk", "block", "n", "bits"]
+MAX_CHUNKS = 500_000             # counted in a task before they are passed on
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """White-space chunks of ``lang, source, text`` rows: a row per block, with a bit per document that has it."""
+    """White-space chunks of ``lang, source, text`` rows: occurrences ``n`` and ``documents``, in part counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, group, held = TaskContext.get().partitionId() << 33, None, 0
+        group: tuple = ()
         found: dict[bytes, list[int]] = {}
 
         def rows() -> pa.RecordBatch:
-            n, bits = np.array(list(found.values()), np.uint64).reshape(-1, 2).T
-            size = len(found)
-            batch = pa.RecordBatch.from_arrays(
-                [*(pa.repeat(pa.scalar(g, pa.string()), size) for g in group), pa.array([c.decode() for c in found], pa.string()),
-                 pa.array(np.full(size, number)), pa.array(n.view(np.int64)), pa.array(bits.view(np.int64))], names=_CHUNK_COLUMNS)
+            chunks = sorted(found)
+            numbers = zip(*map(found.__getitem__, chunks))
+            batch = pa.RecordBatch.from_arrays([*(pa.repeat(pa.scalar(g, pa.string()), len(found)) for g in group),
+                                                pa.array([c.decode() for c in chunks], pa.string()), *(pa.array(x, pa.int64()) for x in numbers)],
+                                               names=["lang", "source", "chunk", "n", "documents"])
             found.clear()
             return batch
 
         for batch in batches:
             langs, sources, texts = batch.columns
             for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), texts):
-                if (lang, source) != group or held == 64:
-                    if found:
-                        yield rows()
-                    number, group, held = number + 1, (lang, source), 0
-                bit = 1 << held
-                held += 1
-                for part in _parts(text.as_py()):
-                    for chunk, n in Counter(part.encode().split()).items():
-                        seen = found.get(chunk)
-                        if seen is None:
-                            found[chunk] = [n, bit]
-                        else:
-                            seen[0] += n
-                            seen[1] |= bit
+                if found and ((lang, source) != group or len(found) > MAX_CHUNKS):
+                    yield rows()
+                group = lang, source
+                for chunk, n in _counted(text.as_py()).items():
+                    seen = found.get(chunk)
+                    if seen is None:
+                        found[chunk] = [n, 1]
+                    else:
+                        seen[0] += n
+                        seen[1] += 1
         if found:
             yield rows()
 
-    # Sorted within its partition, so that a block is filled before the next source begins.
-    return docs.sortWithinPartitions("lang", "source").mapInArrow(count, "lang string, source string, chunk string, block long, n long, bits long")
+    # Sorted within its partition, a source is counted as a whole.
+    return docs.sortWithinPartitions("lang", "source").mapInArrow(count, "lang string, source string, chunk string, n long, documents long")
+
+
+def _holders(docs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``row, lang, chunk``: which rows of ``docs`` hold some of the chunks (and, rarely, other ones)."""
+    wanted = docs.sparkSession.sparkContext.broadcast(Bitmap(chunks.select(F.xxhash64("chunk").alias("hash")).distinct(), "hash"))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for lang, text in zip(*batch.columns):
+                row += 1
+                held = list(_counted(text.as_py()))
+                hashes = np.fromiter((xxhash.xxh64_intdigest(c, 42) for c in held), np.uint64, len(held))      # as Spark's xxhash64
+                held = [held[i].decode() for i in np.flatnonzero(wanted.value.has(hashes))]
+                if held:
+                    yield pa.RecordBatch.from_arrays([pa.array([row] * len(held)), pa.repeat(lang, len(held)), pa.array(held)], names=["row", "lang", "chunk"])
+
+    return docs.select("lang", "text").mapInArrow(look, "row long, lang string, chunk string")
+
+
+def _counted(text: str) -> Counter:
+    counts: Counter = Counter()
+    for part in _parts(text):
+        counts.update(part.encode().split())
+    return counts
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -77,15 +100,29 @@ def _parts(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """``lang, source, term`` with ``documents`` that have the term and its ``occurrences``."""
-    named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    chunks = _chunks(named)
+def common_terms(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """The ``lang, term, in_lang`` that at least ``least`` documents have, and their ``occurrences`` by source.
+
+    A document may have a term in several chunks.  The largest count of one chunk and
+    the sum over chunks bound a term's documents; only where ``least`` lies between
+    the two are the documents themselves looked up.
+    """
+    chunks = _chunks(docs)
     terms = (chunks.select("chunk").distinct()
              .select("chunk", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(f"({TERM})"))).alias("term")))
-    return (chunks.join(terms, "chunk").groupBy("lang", "source", "term", "block")
-            .agg(F.sum("n").alias("n"), F.bit_count(F.bit_or("bits")).alias("documents"))
-            .groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("occurrences")))
+    # Dealt by chunk once: the sums by source and the join need no other shuffle.
+    summed = chunks.repartition("chunk").groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counts = materialise(summed.join(terms, "chunk").repartition("lang", "term").groupBy("lang", "source", "term")
+                         .agg(F.sum("n").alias("occurrences"), F.max("documents").alias("low"), F.sum("documents").alias("high"))
+                         .withColumn("in_lang", F.sum("high").over(Window.partitionBy("lang", "term")))
+                         .where(F.col("in_lang") >= least).drop("in_lang"))
+    known = materialise(counts.groupBy("lang", "term").agg(F.sum("low").alias("low"), F.sum("occurrences").alias("in_lang")))
+
+    open_terms = known.where(F.col("low") < least).select("lang", "term")
+    spelled = materialise(terms.distinct().join(open_terms, "term"))
+    held = _holders(docs, spelled).join(spelled, ["lang", "chunk"]).groupBy("lang", "term").agg(F.count_distinct("row").alias("documents"))
+    kept = materialise(known.join(held.where(F.col("documents") < least), ["lang", "term"], "left_anti").select("lang", "term", "in_lang"))
+    return kept, counts.join(kept.select("lang", "term"), ["lang", "term"], "left_semi").select("lang", "source", "term", "occurrences")
 
 
 def _share(count: str, total: str, kept: str) -> Column:
@@ -105,18 +142,14 @@ def divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     count as empty texts and names; repeated rows count each; sources without terms
     are compared too; an empty table gives no rows.  Other columns are not read.
     """
-    counts = materialise(term_counts(docs, text_col, lang_col, source_col))
-    kept = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("in_lang"))
-            .where(F.col("documents") >= least).drop("documents"))
-    kept = materialise(kept)
+    named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
+    kept, counts = common_terms(named, least)
     langs = kept.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("in_lang").alias("lang_total"))
-    counts = counts.join(kept.select("lang", "term"), ["lang", "term"], "left_semi")
-    names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"))]
     totals = counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
-    sources = materialise(docs.select(*names).distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
+    sources = materialise(named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
                           .fillna(0, ["total", "kept", "lang_total"]))
 
-    dense = (kept.join(sources, "lang").join(counts.select("lang", "source", "term", "occurrences"), ["lang", "source", "term"], "left")
+    dense = (kept.join(sources, "lang").join(counts, ["lang", "source", "term"], "left")
              .fillna(0, ["occurrences"]).withColumn("p", _share("occurrences", "total", "kept")))
     return _pairs(sources, dense).unionByName(_overused(dense, top))
 
