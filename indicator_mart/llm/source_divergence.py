@@ -28,6 +28,7 @@ SCALE, SMOOTHING = 1_000_000_000, 5
 TERMS_A_BLOCK = 1000
 PART_CHARS = 1_000_000
 _SPACE = re.compile(r"[\t-\r ]")
+_TERM_BYTES = re.compile(rb"[a-z\x80-\xFF]+")   # the same terms in lower-cased UTF-8
 MAX_CHUNKS = 500_000             # counted in a task before they are passed on
 
 
@@ -66,22 +67,41 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.sortWithinPartitions("lang", "source").mapInArrow(count, "lang string, source string, chunk string, n long, documents long")
 
 
-def _holders(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """``row, lang, chunk``: which rows of ``docs`` hold some of the chunks (and, rarely, other ones)."""
-    wanted = docs.sparkSession.sparkContext.broadcast(Bitmap(chunks.select(F.xxhash64("chunk").alias("hash")).distinct(), "hash"))
+class _Sought(dict):
+    """Maps a chunk to those of its terms that may be among the given ones."""
+
+    def __init__(self, terms: Bitmap):
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, chunk: bytes) -> list[bytes]:
+        found = _TERM_BYTES.findall(chunk.lower())
+        hashes = np.fromiter((xxhash.xxh64_intdigest(term, 42) for term in found), np.uint64, len(found))      # as Spark's xxhash64
+        self[chunk] = [found[i] for i in np.flatnonzero(self.terms.has(hashes))]
+        return self[chunk]
+
+
+def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``row, lang, term``: which rows of ``docs`` have some of the terms (and, rarely, other ones)."""
+    sent = docs.sparkSession.sparkContext.broadcast(Bitmap(terms.select(F.xxhash64("term").alias("hash")).distinct(), "hash"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+        row, sought = TaskContext.get().partitionId() << 33, _Sought(sent.value)
         for batch in batches:
-            for lang, text in zip(*batch.columns):
+            rows: list[int] = []
+            langs: list[str] = []
+            held: list[str] = []
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 row += 1
-                held = list(_counted(text.as_py()))
-                hashes = np.fromiter((xxhash.xxh64_intdigest(c, 42) for c in held), np.uint64, len(held))      # as Spark's xxhash64
-                held = [held[i].decode() for i in np.flatnonzero(wanted.value.has(hashes))]
-                if held:
-                    yield pa.RecordBatch.from_arrays([pa.array([row] * len(held)), pa.repeat(lang, len(held)), pa.array(held)], names=["row", "lang", "chunk"])
+                found = {term.decode() for chunk in _counted(text.as_py()) for term in sought[chunk]}
+                rows += [row] * len(found)
+                langs += [lang] * len(found)
+                held += found
+                if len(sought) > MAX_CHUNKS:
+                    sought.clear()
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(langs, pa.string()), pa.array(held, pa.string())], names=["row", "lang", "term"])
 
-    return docs.select("lang", "text").mapInArrow(look, "row long, lang string, chunk string")
+    return docs.select("lang", "text").mapInArrow(look, "row long, lang string, term string")
 
 
 def _counted(text: str) -> Counter:
@@ -107,20 +127,19 @@ def common_terms(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     the sum over chunks bound a term's documents; only where ``least`` lies between
     the two are the documents themselves looked up.
     """
-    chunks = _chunks(docs)
-    terms = (chunks.select("chunk").distinct()
-             .select("chunk", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(f"({TERM})"))).alias("term")))
-    # Dealt by chunk once: the sums by source and the join need no other shuffle.
-    summed = chunks.repartition("chunk").groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-    counts = materialise(summed.join(terms, "chunk").repartition("lang", "term").groupBy("lang", "source", "term")
+    # Dealt by chunk once.  A chunk is one row, with one entry per source that has it.
+    summed = _chunks(docs).repartition("chunk").groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    once = summed.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "documents")).alias("places"))
+    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(f"({TERM})"))
+    termed = once.select("places", F.explode(terms).alias("term")).select("term", F.inline("places"))
+    counts = materialise(termed.repartition("lang", "term").groupBy("lang", "source", "term")
                          .agg(F.sum("n").alias("occurrences"), F.max("documents").alias("low"), F.sum("documents").alias("high"))
                          .withColumn("in_lang", F.sum("high").over(Window.partitionBy("lang", "term")))
                          .where(F.col("in_lang") >= least).drop("in_lang"))
     known = materialise(counts.groupBy("lang", "term").agg(F.sum("low").alias("low"), F.sum("occurrences").alias("in_lang")))
 
-    open_terms = known.where(F.col("low") < least).select("lang", "term")
-    spelled = materialise(terms.distinct().join(open_terms, "term"))
-    held = _holders(docs, spelled).join(spelled, ["lang", "chunk"]).groupBy("lang", "term").agg(F.count_distinct("row").alias("documents"))
+    unsure = known.where(F.col("low") < least).select("lang", "term")
+    held = _holders(docs, unsure).join(unsure, ["lang", "term"]).groupBy("lang", "term").agg(F.count_distinct("row").alias("documents"))
     kept = materialise(known.join(held.where(F.col("documents") < least), ["lang", "term"], "left_anti").select("lang", "term", "in_lang"))
     return kept, counts.join(kept.select("lang", "term"), ["lang", "term"], "left_semi").select("lang", "source", "term", "occurrences")
 
