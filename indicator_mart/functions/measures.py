@@ -20,11 +20,32 @@ MEASURE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Wide enough to hold every value that can still round into decimal(20,3).
 # Further fraction digits are cut off first: rounding them would round twice.
 _WIDE = "decimal(38,20)"
+_INTEGER_DIGITS = 17             # of decimal(20,3)
+
+
+def _shifted(text: Column) -> Column:
+    """The plain decimal text of a number with an exponent, cut after four places.
+
+    The fourth place decides how the third is rounded.  Null when the number has
+    more integer digits than a measure.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, r"^([+-]?)(\d*)\.?(\d*)[eE]\+?(-?\d+)", i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    significant = F.ltrim(digits, F.lit("0"))
+    # An exponent beyond 64 bits decides by its sign alone.
+    power = F.coalesce(exponent.try_cast("bigint"), F.when(exponent.startswith("-"), -10**12).otherwise(10**12))
+    point = F.length(whole) - F.length(digits) + F.length(significant) + F.greatest(F.least(power, F.lit(10**12)), F.lit(-10**12))
+    places = F.greatest(point, F.lit(-4)).cast("int")        # integer digits; below 0, zeros after the point
+    plain = F.when(places > 0, F.concat(F.rpad(F.substring(significant, F.lit(1), places), places, "0"), F.lit("."), F.substring(significant, places + 1, F.lit(4))))
+    small = F.concat(F.lit("0."), F.substring(F.concat(F.repeat(F.lit("0"), -places), significant), 1, 4))
+    return (F.when(significant == "", F.lit("0"))
+            .when(point <= _INTEGER_DIGITS, F.concat(sign, F.coalesce(plain, small))))
 
 
 def parse_measure(text: Column) -> Column:
     """``decimal(20,3)`` value of a measure text, or null for a fault."""
-    wide = F.regexp_replace(text, r"(\.\d{20})\d+", "$1").try_cast(_WIDE)
+    plain = F.when(text.rlike(r"[eE]\S*\z") & text.rlike(MEASURE_PATTERN), _shifted(text)).otherwise(text)
+    wide = F.regexp_replace(plain, r"(\.\d{20})\d+", "$1").try_cast(_WIDE)
     rounded = F.round(wide, 3).try_cast(MEASURE_TYPE)
     return F.when(text.rlike(MEASURE_PATTERN), rounded)
 

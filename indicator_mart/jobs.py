@@ -8,6 +8,7 @@ write below a fresh folder inside the cluster's checkpoint folder, never into
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -380,18 +381,23 @@ def _new_mart(spark, folder, purpose):
                                  base_facts=table_path(folder, "fato_indicador")), path
 
 
+def _new_database() -> str:
+    """A catalog name for one run's mart."""
+    return f"indicadores_{uuid.uuid4().hex[:12]}"
+
+
 def workbook_load_replace(spark, folder):
     """Load every manifest workbook in replace mode and report each outcome."""
     mart, path = _new_mart(spark, folder, "load-replace")
     return load_plan.load_workbooks(mart, _t(spark, folder, "workbook_manifest"), _sheet(spark, folder),
-                                    mode="replace", snapshot_dir=f"{path}/snapshots")
+                                    mode="replace", snapshot_dir=f"{path}/snapshots", database=_new_database())
 
 
 def workbook_load_append(spark, folder):
     """Load every manifest workbook in append mode; fact counts per source afterwards."""
     mart, _ = _new_mart(spark, folder, "load-append")
     load_plan.load_workbooks(mart, _t(spark, folder, "workbook_manifest"), _sheet(spark, folder),
-                             mode="append", publish=False)
+                             mode="append")
     return load_plan.fact_counts(mart)
 
 
@@ -401,11 +407,11 @@ def fact_reload_modes(spark, folder):
     parts = []
     for mode in ("replace", "append"):
         mart, _ = _new_mart(spark, folder, f"reload-{mode}")
-        report = load_plan.load_workbooks(mart, manifest, sheet, mode=mode, publish=False)
+        report = load_plan.load_workbooks(mart, manifest, sheet, mode=mode)
         loaded = report.where(F.col("status") == "loaded").select("source")
         once = load_plan.fact_counts(mart).select("source", F.col("fact_rows").alias("once"))
         once = materialise(once.join(loaded, "source", "left_semi"))
-        load_plan.load_workbooks(mart, manifest, sheet, mode=mode, publish=False)
+        load_plan.load_workbooks(mart, manifest, sheet, mode=mode)
         twice = load_plan.fact_counts(mart).select("source", F.col("fact_rows").alias("twice"))
         parts.append(once.join(twice, "source", "inner")
                      .select(F.lit(mode).alias("mode"), "source", "once", "twice"))
@@ -422,10 +428,10 @@ def load_restart_after_stop(spark, folder):
             if step == stop_at:
                 raise load_plan.StopRequested(step)
         try:
-            load_plan.load_workbooks(mart, manifest, sheet, mode="replace", publish=False, on_step=stop)
+            load_plan.load_workbooks(mart, manifest, sheet, mode="replace", on_step=stop)
         except load_plan.StopRequested:
             pass
-    load_plan.load_workbooks(mart, manifest, sheet, mode="replace", publish=False)
+    load_plan.load_workbooks(mart, manifest, sheet, mode="replace")
     return load_plan.fact_counts(mart).select("source", "fact_rows")
 
 
@@ -438,7 +444,7 @@ def ordered_batch_loads(spark, folder):
     snapshots_ = [materialise(seen)]
     for year in years:
         load_plan.load_workbooks(mart, manifest.where(F.col("ano") == year), sheet,
-                                 mode="replace", publish=False)
+                                 mode="replace")
         snapshots_.append(materialise(mart.read("dim_grupo").select(
             "nome_grupo", "id_grupo", F.lit(year).cast("int").alias("ano"))))
     history = reduce(DataFrame.unionByName, snapshots_)
@@ -457,7 +463,7 @@ def star_round_trip(spark, folder):
     """After a replace-mode load, the star joined back equals each workbook's prepared rows."""
     mart, _ = _new_mart(spark, folder, "round-trip")
     manifest, sheet = _t(spark, folder, "workbook_manifest"), _sheet(spark, folder)
-    report = load_plan.load_workbooks(mart, manifest, sheet, mode="replace", publish=False)
+    report = load_plan.load_workbooks(mart, manifest, sheet, mode="replace")
     loaded = report.where(F.col("status") == "loaded").select("source")
     content = ["servico", "nome_grupo", "indicador", "mes_ano", "valor"]
     prepared = (load_plan.stage_workbooks(manifest, sheet).prepared.join(loaded, "source", "left_semi")

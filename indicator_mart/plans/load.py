@@ -1,8 +1,7 @@
 """Loading workbooks into the star schema.
 
 A mart is a folder of Parquet tables: ``dim_servico``, ``dim_grupo``,
-``dim_tempo`` and ``fato_indicador`` (partitioned by ``source``, the workbook a
-fact came from).  One load:
+``dim_tempo``, ``fato_indicador`` and a log of loads.  One load:
 
 1. unpivots every workbook's sheet rows, counts and validates them per
    workbook and decides its status (``missing``, ``rejected``, ``empty``,
@@ -11,25 +10,27 @@ fact came from).  One load:
 3. appends absent services, groups and months to the dimensions with new ids
    (existing ids never change; re-running adds nothing);
 4. looks up the keys, reserves a range of fact ids in a small control table
-   (no scan of the fact table), numbers the facts and writes them: ``replace`` overwrites only the ``source`` partitions being loaded,
-   ``append`` adds them next to earlier facts of the same workbook;
-5. optionally writes long and cleaned CSV snapshots per workbook and publishes
-   the variation report as a temporary view.
+   (no scan of the fact table), numbers the facts and appends them;
+5. makes them current by one appended file of the load log: in ``replace`` mode
+   earlier facts of the same workbooks are hidden by it, in ``append`` mode they
+   stay beside the new ones;
+6. optionally writes long and cleaned CSV snapshots per workbook.
 
 Parquet has no transactions, so the order above makes a stopped run safe to
-repeat: dimension members written by it are found again, and a replace-mode
-rerun overwrites every partition it writes.
+repeat: dimension members written by it are found again, and facts without an
+entry in the log are never shown.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.catalog import join_bounded
 from indicator_mart.operators import quality, reshape, star
 from indicator_mart.plans import snapshots, variation
 from indicator_mart.session import materialise
@@ -39,6 +40,12 @@ FACTS = "fato_indicador"
 FACT_COLUMNS = ["id_fato", "id_servico", "id_grupo", "id_tempo", "indicador", "valor", "source"]
 REPORT_VIEW = "vw_variacao_indicador"
 
+REPORT_COMMENT = ("Monthly change of the share of requests resolved within 5 working days: "
+                  "the mean over all groups and the distance of each group from it.")
+REPORT_COLUMNS = {"mes_ano": "First day of the month.", "nome_grupo": "Operator group.",
+                  "taxa_variacao_media": "Mean percentage change of all groups in the month.",
+                  "deviation": "Change of the group minus that mean, in percentage points."}
+
 # Schemas of the mart tables; reads name them so an empty table reads as empty.
 SCHEMAS = {
     "dim_servico": "id_servico bigint, nome_servico string",
@@ -48,25 +55,19 @@ SCHEMAS = {
             "valor decimal(20,3), source string"),
     # Fact id ranges handed out by loads: one small row per load.
     "fact_id_ranges": "first_id bigint, last_id bigint, reserved_at timestamp",
-    # Workbooks whose base facts a replace-mode load superseded.
-    "retired_sources": "source string, retired_at timestamp",
-    # Which base table and generation of loaded facts are current; one row per switch.
-    "fact_state": "generation int, base_facts string, switched_at timestamp",
+    # What each load made current: a row per workbook, all rows of a load in one file.
+    "fact_loads": "source string, load_id bigint, replaces boolean, loaded_at timestamp",
+    # Where the read-only facts are that the mart started from.
+    "fact_base": "base_facts string",
+    # Facts taken out of the mart by a repair, with the reason.
+    "quarantine": ("id_fato bigint, id_servico bigint, id_grupo bigint, id_tempo bigint, indicador string, "
+                   "valor decimal(20,3), source string, reason string, load_id bigint"),
 }
-RETIRED = "retired_sources"
-STATE = "fact_state"
-# Tables kept per generation: a compaction starts new, empty ones.
-GENERATIONAL = (FACTS, RETIRED)
-
-
-def by_source(df: DataFrame) -> DataFrame:
-    """Rebalance rows by ``source`` before a write partitioned by it.
-
-    Without it every task writes one small file per workbook it holds.  The
-    rebalance hint lets adaptive execution pack small workbooks together and
-    split a workbook with many rows over several tasks.
-    """
-    return df.hint("rebalance", "source")
+# Loaded facts as stored, with the load they belong to.
+STORED = {FACTS: SCHEMAS[FACTS] + ", load_id bigint"}
+LOADS = "fact_loads"
+BASE = "fact_base"
+QUARANTINE = "quarantine"
 
 
 class StopRequested(RuntimeError):
@@ -77,85 +78,59 @@ class StopRequested(RuntimeError):
 class Mart:
     """A star schema stored as Parquet tables under one folder.
 
-    Facts live in two parts.  ``base_facts`` (optional) is a read-only table of
-    earlier facts, never rewritten.  Loads write into ``fato_indicador_g<n>``
-    under the mart folder, partitioned by ``source``.  A replace-mode load of a
-    workbook overwrites its partition there and lists the workbook in
-    ``retired_sources_g<n>``, which hides the workbook's base rows.  So a load
-    writes only the workbooks it loads, however large the history is.
-    :meth:`compact` folds everything into a new base and starts generation
-    ``n + 1``; ``fact_state`` records which generation is current.
+    Facts live in two parts.  The base (optional) is a read-only table of earlier
+    facts, never rewritten.  Loads append to ``fato_indicador``; the id of its load
+    stands beside each fact.  The log ``fact_loads`` says which workbooks a load
+    holds and whether it replaces what was there: a fact counts when its load is
+    logged and no later load replaces its workbook.  So a load writes only the
+    workbooks it loads, however large the history is, and becomes current as a whole.
     """
 
     spark: SparkSession
     path: str
 
-    def __post_init__(self):
-        self._state: tuple[int, str | None] | None = None
-
-    def _current(self) -> tuple[int, str | None]:
-        if self._state is None:
-            latest = (self.spark.read.schema(SCHEMAS[STATE]).parquet(f"{self.path.rstrip('/')}/{STATE}")
-                      .orderBy(F.col("generation").desc()).limit(1).collect())
-            self._state = (latest[0]["generation"], latest[0]["base_facts"]) if latest else (0, None)
-        return self._state
-
-    @property
-    def generation(self) -> int:
-        return self._current()[0]
+    def table_path(self, name: str) -> str:
+        return f"{self.path.rstrip('/')}/{name}"
 
-    @property
+    @cached_property
     def base_facts(self) -> str | None:
-        return self._current()[1]
-
-    def table_path(self, name: str) -> str:
-        root = self.path.rstrip("/")
-        if name in GENERATIONAL:
-            return f"{root}/{name}_g{self.generation}"
-        return f"{root}/{name}"
+        return self.read(BASE).first()["base_facts"]
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.table_path(name))
 
-    def _switch(self, generation: int, base_facts: str | None) -> None:
-        """Make a generation current.  The state table is only appended to, so a
-        stop before the append leaves the previous generation in effect."""
-        for name in GENERATIONAL:
-            self.spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(
-                f"{self.path.rstrip('/')}/{name}_g{generation}")
-        (self.spark.createDataFrame([(generation, base_facts)], "generation int, base_facts string")
-         .withColumn("switched_at", F.current_timestamp())
-         .write.mode("append").parquet(f"{self.path.rstrip('/')}/{STATE}"))
-        self._state = (generation, base_facts)
+    def _append(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.table_path(name))
 
     def compact(self) -> None:
-        """Fold the loaded facts into a new base table and start a new generation.
+        """Write all current facts as one load that replaces every earlier one.
 
-        The current facts are written once to ``base_g<n>``; until the switch is
-        recorded the previous generation stays current, so a compaction
-        stopped part way changes nothing.  Earlier generations' folders are
-        left in place for the operator to remove.
+        Reading then skips the base and all earlier files.  They are left in place
+        for the operator to remove; a compaction stopped part way changes nothing.
         """
-        generation = self.generation + 1
-        new_base = f"{self.path.rstrip('/')}/base_g{generation}"
-        by_source(self.facts()).write.mode("overwrite").parquet(new_base)
-        self._switch(generation, new_base)
+        facts = self.facts()
+        self.write_facts(facts, "replace", self.reserve_fact_ids(1), facts.select("source"))
 
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return tuple(self.read(n) for n in DIMENSIONS)
 
-    def loaded_facts(self) -> DataFrame:
-        return self.read(FACTS).select(*FACT_COLUMNS)
+    def facts_sql(self) -> str:
+        """The current facts as SQL over the mart's files, listed anew whenever it is planned."""
+        columns, log = ", ".join(FACT_COLUMNS), f"parquet.`{self.table_path(LOADS)}`"
+        loaded = f"""
+            SELECT {columns} FROM parquet.`{self.table_path(FACTS)}` f LEFT SEMI JOIN (
+                SELECT source, load_id, max(CASE WHEN replaces THEN load_id ELSE 0 END) OVER (PARTITION BY source) AS since FROM {log}) l
+            ON f.source = l.source AND f.load_id = l.load_id AND l.load_id >= l.since"""
+        if self.base_facts is None:
+            return loaded
+        return f"""
+            SELECT {columns} FROM parquet.`{self.base_facts}` b
+            WHERE NOT EXISTS (SELECT 1 FROM {log} l WHERE l.replaces AND l.source = b.source)
+            UNION ALL {loaded}"""
 
     def facts(self) -> DataFrame:
         """All current facts: base rows of workbooks not replaced, plus loaded rows."""
-        loaded = self.loaded_facts()
-        if self.base_facts is None:
-            return loaded
-        base = self.spark.read.parquet(self.base_facts).select(*FACT_COLUMNS)
-        retired = self.read(RETIRED).select("source").distinct()
-        kept = join_bounded(base, retired, "source", "left_anti").select(*FACT_COLUMNS)
-        return kept.unionByName(loaded)
+        return self.spark.sql(self.facts_sql())
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, dim_servico: DataFrame, dim_grupo: DataFrame,
@@ -169,7 +144,9 @@ class Mart:
         for name, df in zip(DIMENSIONS, (dim_servico, dim_grupo, dim_tempo)):
             df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]).write.mode("overwrite").parquet(
                 mart.table_path(name))
-        mart._switch(0, base_facts)
+        for name in (FACTS, LOADS, QUARANTINE):
+            spark.createDataFrame([], STORED.get(name, SCHEMAS[name])).write.mode("overwrite").parquet(mart.table_path(name))
+        spark.createDataFrame([(base_facts,)], SCHEMAS[BASE]).write.mode("overwrite").parquet(mart.table_path(BASE))
         last = 0
         if base_facts is not None:
             last = star.max_id(spark.read.parquet(base_facts), "id_fato")
@@ -199,26 +176,19 @@ class Mart:
         if rows is not None:
             rows.write.mode("append").parquet(self.table_path(name))
 
-    def write_facts(self, facts: DataFrame, mode: str, sources: DataFrame | None = None) -> None:
-        """Write loaded facts; ``replace`` supersedes every earlier fact of their workbooks.
+    def write_facts(self, facts: DataFrame, mode: str, load_id: int, sources: DataFrame) -> None:
+        """Append facts and make them current; ``replace`` hides every earlier fact of their workbooks.
 
-        The facts are written before their workbooks are retired from the
-        base: a load stopped in between shows a workbook twice until it is
-        rerun, never not at all.  ``sources`` lists the workbooks being written
-        (taken from ``facts`` when not given).
+        ``load_id`` is an id reserved for this load, so files left by a stopped run
+        never count.  ``sources`` lists the workbooks being written.
         """
-        writer = by_source(facts.select(*FACT_COLUMNS)).write.partitionBy("source")
-        if mode == "replace":
-            (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .parquet(self.table_path(FACTS)))
-            if self.base_facts is not None:
-                written = (sources if sources is not None else facts).select("source").distinct()
-                (written.withColumn("retired_at", F.current_timestamp())
-                 .write.mode("append").parquet(self.table_path(RETIRED)))
-        elif mode == "append":
-            writer.mode("append").parquet(self.table_path(FACTS))
-        else:
+        if mode not in ("replace", "append"):
             raise ValueError(f"unknown load mode {mode!r}")
+        # Rebalanced, the number of files follows the size of the load.
+        self._append(FACTS, facts.select(*FACT_COLUMNS).hint("rebalance").withColumn("load_id", F.lit(load_id).cast("bigint")))
+        log = sources.select("source").distinct().select(
+            "source", F.lit(load_id).cast("bigint").alias("load_id"), F.lit(mode == "replace").alias("replaces"), F.current_timestamp().alias("loaded_at"))
+        self._append(LOADS, log.coalesce(1))
 
 
 # Table and column descriptions of the star schema, registered with the tables.
@@ -239,32 +209,29 @@ TABLE_COMMENTS = {
 
 
 def register_mart(mart: Mart, database: str) -> None:
-    """Register the mart's tables, with descriptions, in the session catalog.
+    """Put the mart's tables, with descriptions, in the catalog.
 
-    The tables stay where they are (external tables over the mart folder); the
-    loaded facts' workbook partitions are discovered from their folders.  With a
-    base fact table, ``fato_indicador`` is a view joining base and loaded facts.
+    Each is a view over the mart's files, which are listed whenever it is read: it
+    stays right after later loads and compactions, in every session.
     """
     spark = mart.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{mart.path}/_catalog'")
-    loaded_name = FACTS if mart.base_facts is None else f"{FACTS}_loaded"
-    for name, (table_comment, column_comments) in TABLE_COMMENTS.items():
-        columns = ", ".join(
-            f"`{col}` {typ} COMMENT '{column_comments[col]}'"
-            for col, typ in (c.split(" ", 1) for c in SCHEMAS[name].split(", ")))
-        partitioned = "PARTITIONED BY (source)" if name == FACTS else ""
-        table = loaded_name if name == FACTS else name
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) USING parquet "
-                  f"{partitioned} LOCATION '{mart.table_path(name)}' COMMENT '{table_comment}'")
-    spark.sql(f"ALTER TABLE `{database}`.`{loaded_name}` RECOVER PARTITIONS")
-    if mart.base_facts is not None:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{RETIRED}` (source string, retired_at timestamp) "
-                  f"USING parquet LOCATION '{mart.table_path(RETIRED)}'")
-        cols = ", ".join(FACT_COLUMNS)
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{FACTS}` AS "
-                  f"SELECT {cols} FROM parquet.`{mart.base_facts}` b "
-                  f"WHERE NOT EXISTS (SELECT 1 FROM `{database}`.`{RETIRED}` r WHERE r.source = b.source) "
-                  f"UNION ALL SELECT {cols} FROM `{database}`.`{loaded_name}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, (comment, columns) in TABLE_COMMENTS.items():
+        listed = ", ".join(f"`{column}` COMMENT '{text}'" for column, text in columns.items())
+        stored = mart.facts_sql() if name == FACTS else f"SELECT {', '.join(columns)} FROM parquet.`{mart.table_path(name)}`"
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` ({listed}) COMMENT '{comment}' AS {stored}")
+
+
+def publish_report(mart: Mart, database: str, view: str = REPORT_VIEW) -> None:
+    """Publish the long variation report as a lasting, commented view, replacing an earlier one of that name.
+
+    The view reads the mart's tables in ``database`` (see :func:`register_mart`), so
+    it follows every later load without being published again.
+    """
+    report = (Path(__file__).parent / "report_view.sql").read_text()
+    tables = {name: f"`{database}`.`{name}`" for name in (FACTS, "dim_tempo", "dim_grupo")}
+    mart.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` ({', '.join(f'`{c}` COMMENT {t!r}' for c, t in REPORT_COLUMNS.items())}) "
+                   f"COMMENT '{REPORT_COMMENT}' AS {report.format(pattern=variation.FLAGSHIP_PATTERN, **tables)}")
 
 
 @dataclass
@@ -308,13 +275,14 @@ def loadable_rows(staged: Staged) -> DataFrame:
 
 
 def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode: str = "replace",
-                   snapshot_dir: str | None = None, publish: bool = True,
+                   snapshot_dir: str | None = None, database: str | None = None,
                    on_step: Callable[[str], None] | None = None) -> DataFrame:
     """Load every manifest workbook found in ``sheet_rows``; return the load report.
 
     The report has one row per distinct manifest source: ``source, status,
     long_rows, loaded_rows, violations``.  ``on_step`` is called with the name
-    of each finished step (``staged``, ``dimensions``, ``facts``).
+    of each finished step (``staged``, ``dimensions``, ``facts``).  With ``database``
+    the mart and its report are published there.
     """
     step = on_step or (lambda name: None)
     staged = stage_workbooks(manifest, sheet_rows, keep=True)
@@ -334,9 +302,10 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
 
     dim_servico, dim_grupo, dim_tempo = mart.dims()
     # Ids first: the joins below may shuffle, and then have no fixed partitions.
-    numbered = star.number_rows(rows, "id_fato", mart.reserve_fact_ids(rows.count()))
+    first_id = mart.reserve_fact_ids(max(1, rows.count()))
+    numbered = star.number_rows(rows, "id_fato", first_id)
     facts = star.resolve_keys(numbered, dim_servico, dim_grupo, dim_tempo)
-    mart.write_facts(facts, mode, sources=rows.select("source"))
+    mart.write_facts(facts, mode, first_id, rows.select("source"))
     step("facts")
 
     if snapshot_dir is not None:
@@ -344,17 +313,12 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
         snapshots.write_cleaned(reshape.cleaned_rows(staged.long_rows, manifest), staged.layout,
                                 f"{snapshot_dir}/cleaned")
         step("snapshots")
-    if publish:
-        publish_report(mart)
+    if database is not None:
+        register_mart(mart, database)
+        publish_report(mart, database)
     return staged.report
 
 
-def publish_report(mart: Mart, view: str = REPORT_VIEW) -> None:
-    """Publish the long variation report over the mart as a temporary view."""
-    _, dim_grupo, dim_tempo = mart.dims()
-    publish_report_frames(mart.facts(), dim_tempo, dim_grupo, view)
-
-
 def publish_report_frames(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
                           view: str = REPORT_VIEW) -> None:
     """Register the long variation report over the given tables as a view.

@@ -122,7 +122,7 @@ def test_restart_equals_uninterrupted_run(spark, sf001):
     restarted = sorted(tuple(r) for r in jobs.load_restart_after_stop(spark, sf001).collect())
     mart, _ = jobs._new_mart(spark, sf001, "single")
     load_plan.load_workbooks(mart, jobs._t(spark, sf001, "workbook_manifest"),
-                             jobs._t(spark, sf001, "sheet_rows"), publish=False)
+                             jobs._t(spark, sf001, "sheet_rows"))
     single = sorted(tuple(r) for r in load_plan.fact_counts(mart).select("source", "fact_rows").collect())
     assert restarted == single
 
@@ -139,10 +139,15 @@ def test_streams_equal_batch(spark, sf001):
 def test_mart_tables_registered_with_comments(spark):
     mart = empty_mart(spark)
     manifest, rows = base_inputs(spark)
-    load_plan.load_workbooks(mart, manifest, rows, mode="replace", publish=False)
+    load_plan.load_workbooks(mart, manifest, rows, mode="replace")
     load_plan.register_mart(mart, "mart_test")
     assert spark.table("mart_test.fato_indicador").count() == 14
     assert spark.table("mart_test.dim_grupo").count() == 3
+    load_plan.load_workbooks(mart, manifest, rows, mode="append")
+    assert spark.table("mart_test.fato_indicador").count() == 28
+    mart.compact()
+    load_plan.register_mart(mart, "mart_test")
+    assert spark.table("mart_test.fato_indicador").count() == 28
     described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE mart_test.dim_tempo").collect()}
     assert described["mes_ano"] == "First day of the month."
 
@@ -150,15 +155,15 @@ def test_mart_tables_registered_with_comments(spark):
 def test_compaction_keeps_facts_and_later_loads(spark):
     mart = empty_mart(spark)
     manifest, rows = base_inputs(spark)
-    load_plan.load_workbooks(mart, manifest, rows, mode="append", publish=False)
-    load_plan.load_workbooks(mart, manifest, rows, mode="append", publish=False)
+    load_plan.load_workbooks(mart, manifest, rows, mode="append")
+    load_plan.load_workbooks(mart, manifest, rows, mode="append")
     before = sorted(tuple(r) for r in mart.facts().collect())
     mart.compact()
-    assert mart.generation == 1
+    assert mart.facts().where(f"id_fato < {before[0][0]}").count() == 0
     assert sorted(tuple(r) for r in mart.facts().collect()) == before
     reopened = load_plan.Mart(spark, mart.path)
-    assert reopened.generation == 1 and reopened.facts().count() == 28
-    load_plan.load_workbooks(reopened, manifest, rows, mode="replace", publish=False)
+    assert reopened.facts().count() == 28
+    load_plan.load_workbooks(reopened, manifest, rows, mode="replace")
     assert reopened.facts().count() == 14
     assert report(reopened) == FIRST_LOAD
 
@@ -186,3 +191,46 @@ def test_facts_survive_shuffled_dimension_joins(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert tuple(stored) == (loaded, loaded) == (12 * 40 * 12,) * 2
+
+
+def test_published_report_follows_later_loads(spark):
+    mart = empty_mart(spark)
+    manifest, rows = base_inputs(spark)
+    load_plan.register_mart(mart, "mart_report")
+    load_plan.publish_report(mart, "mart_report")
+
+    def shown():
+        _, grupo, tempo = mart.dims()
+        expected = variation.report_with_means(variation.pooled_rates(mart.facts(), tempo, grupo)).collect()
+        found = spark.newSession().table(f"mart_report.{load_plan.REPORT_VIEW}").orderBy("mes_ano", "nome_grupo").collect()
+        assert found == expected
+        return len(found)
+
+    assert shown() == 0
+    load_plan.load_workbooks(mart, manifest, rows, mode="replace")
+    assert shown() == 10
+    load_plan.load_workbooks(mart, manifest, rows, mode="append")
+    mart.compact()
+    assert shown() == 10
+    detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED mart_report.{load_plan.REPORT_VIEW}").collect()}
+    assert detail["Type"] == "VIEW" and "mean over all groups" in detail["Comment"]
+
+
+def test_stopped_load_shows_each_workbook_once(spark, monkeypatch):
+    mart = empty_mart(spark)
+    manifest, rows = base_inputs(spark)
+    load_plan.load_workbooks(mart, manifest, rows)
+    append = load_plan.Mart._append
+
+    def stop(self, name, df):
+        if name == load_plan.LOADS:
+            raise load_plan.StopRequested(name)
+        append(self, name, df)
+
+    monkeypatch.setattr(load_plan.Mart, "_append", stop)
+    with pytest.raises(load_plan.StopRequested):
+        load_plan.load_workbooks(mart, manifest, rows)
+    assert mart.facts().count() == 14
+    monkeypatch.undo()
+    load_plan.load_workbooks(mart, manifest, rows)
+    assert mart.facts().count() == 14

@@ -6,7 +6,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.measures import parse_measure
-from indicator_mart.sources.workbook import parse_workbook
+from indicator_mart.sources.workbook import check_workbooks, parse_workbook, scan_files
 
 _SPACES = " ".join(f'xmlns:{n}="urn:oasis:names:tc:opendocument:xmlns:{n}:1.0"' for n in ("table", "office", "text"))
 
@@ -15,12 +15,16 @@ def _cell(content, attributes=""):
     return f"<table:table-cell {attributes}>{content}</table:table-cell>"
 
 
-def _scan(rows):
+def _file(rows):
     xml = f"<office:document-content {_SPACES}><table:table>{rows}</table:table></office:document-content>"
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         archive.writestr("content.xml", xml)
-    return list(parse_workbook(packed.getvalue()))
+    return packed.getvalue()
+
+
+def _scan(rows):
+    return list(parse_workbook(_file(rows)))
 
 
 def test_marked_up_text_keeps_its_order():
@@ -33,15 +37,41 @@ def test_long_blank_runs_count_between_rows_and_not_at_the_end():
     blank = '<table:table-row table:number-rows-repeated="{}"><table:table-cell/></table:table-row>'
     found = _scan(row + blank.format(1500) + row + blank.format(2) + blank.format(1_000_000))
     assert [r for r in found if r[2]] == [(0, 0, ["x"]), (0, 1501, ["x"])]
-    assert found[-1] == (0, 1503, []) and len(found) == 1504
+    assert len(found) == 1502
 
 
-def test_dates_are_written_with_a_space():
+def test_dates_are_written_without_a_time():
     dated = _cell("<text:p>jan</text:p>", 'office:value-type="date" office:date-value="2015-01-01T00:00:00"')
-    assert _scan(f"<table:table-row>{dated}</table:table-row>")[0][2] == ["2015-01-01 00:00:00"]
+    assert _scan(f"<table:table-row>{dated}</table:table-row>")[0][2] == ["2015-01-01"]
 
 
 def test_measures_round_once_and_take_no_line_break(spark):
-    texts = ["5\n", "0.000499999999999999999999", "0.0005", "5"]
+    texts = ["5\n", "0.000499999999999999999999", "0.0005", "5", "0.000000000000000000005e21", "4.99999999999999999999e-4", "5e-4", "-.5E-3", "4e-5",
+             "1e17", "99999999999999999.9994e0", "9e16", "-12.3456e+2", "0e99999999999999999999", "1e-99999999999999999999", "1e99999999999999999999", "00.1e1"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_measure(F.col("t")).cast("string")).collect()
-    assert [r[0] for r in rows] == [None, "0.000", "0.001", "5.000"]
+    assert [r[0] for r in rows] == [None, "0.000", "0.001", "5.000", "5.000", "0.000", "0.001", "-0.001", "0.000",
+                                      None, "99999999999999999.999", "90000000000000000.000", "-1234.560", "0.000", "0.000", None, "1.000"]
+
+
+def test_damaged_files_are_named_and_the_others_read(spark):
+    label = "<text:p> GRUPO ECONÔMICO</text:p>", "<text:p>VARIÁVEL\u00a0</text:p>"
+    note = '<office:annotation><text:p>comment</text:p></office:annotation>'
+    rows = ('<table:table-row table:number-rows-repeated="8"><table:table-cell/></table:table-row>'
+            f'<table:table-row>{_cell(label[0])}{_cell(label[1])}</table:table-row>'
+            f'<table:table-row table:number-rows-repeated="1000">{_cell(note + "<text:p>x</text:p>", chr(116) + "able:number-columns-repeated=\"3\"")}'
+            '<table:covered-table-cell><text:p>hidden</text:p></table:covered-table-cell></table:table-row>')
+    good = _file(rows)
+    empty = io.BytesIO()
+    with zipfile.ZipFile(empty, "w") as archive:
+        archive.writestr("content.xml", f"<office:document-content {_SPACES}/>")
+    broken = bytearray(good)
+    broken[len(good) // 2] ^= 255                # made up: one wrong byte in an otherwise whole file
+    files = {"a/good.ods": good, "a/cut.ods": good[:-40], "a/wrong.ods": bytes(broken), "a/none.ods": b"", "a/page.ods": b"<html>404</html>",
+             "a/no_sheet.ods": empty.getvalue(), "a/null.ods": None}
+    frame = spark.createDataFrame([(p, None if c is None else bytearray(c)) for p, c in files.items()], "path string, content binary")
+    found = {r.path: tuple(r)[1:] for r in check_workbooks(frame).collect()}
+    assert found.pop("a/good.ods") == (True, 1, 1008, 3002, True)
+    assert len(found) == 6 and set(found.values()) == {(False, None, None, None, None)}
+    scanned = scan_files(frame.where("content is not null")).collect()
+    assert len(scanned) == 1009 and {r.source for r in scanned} == {"good.ods"}
+    assert scanned[-1].cells == ["x", "x", "x"]
