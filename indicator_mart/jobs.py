@@ -20,10 +20,11 @@ from indicator_mart.functions.periods import parse_month_label
 from indicator_mart.functions.text import canonical_name, fold_name
 from indicator_mart.operators import quality, reshape, star, stats
 from indicator_mart.plans import load as load_plan
-from indicator_mart.plans import snapshots, variation
+from indicator_mart.plans import delivery, repair, snapshots, variation
 from indicator_mart.session import materialise, new_scratch_dir
 from indicator_mart.sources import fetch as fetch_source
 from indicator_mart.sources import manifest as manifest_source
+from indicator_mart.sources import workbook
 from indicator_mart.streaming import report as report_stream
 from indicator_mart.streaming import workbook_load as load_stream
 
@@ -227,6 +228,16 @@ def late_revisions(spark, folder):
     return manifest_source.late_revisions(_t(spark, folder, "workbook_manifest"), _t(spark, folder, "fato_indicador"))
 
 
+def raw_file_check(spark, folder):
+    """Whether each delivered workbook file is intact, and what its sheets hold."""
+    return workbook.check_workbooks(_t(spark, folder, "workbook_files"))
+
+
+def value_scale_check(spark, folder):
+    """Median values of new workbooks beside those of the mart, to reveal other units."""
+    return stats.value_scale_check(_prepared(spark, folder), _t(spark, folder, "fato_indicador"))
+
+
 # ---------------------------------------------------------------- reshaping
 
 
@@ -393,6 +404,48 @@ def workbook_load_replace(spark, folder):
                                     mode="replace", snapshot_dir=f"{path}/snapshots", database=_new_database())
 
 
+def raw_files_to_report(spark, folder):
+    """A delivery of raw workbook files saved, read, loaded and reported in one run."""
+    mart, path = _new_mart(spark, folder, "delivery")
+    database = _new_database()
+    outcome = delivery.load_delivery(mart, _t(spark, folder, "workbook_files"), f"{path}/raw", f"{path}/snapshots", database)
+    outcome.write.parquet(f"{path}/outcome")
+    return spark.table(f"{database}.{load_plan.REPORT_VIEW}")
+
+
+def lasting_report_view(spark, folder):
+    """The report view, published once, as it reads before a load, after replacing and after appending."""
+    mart, _ = _new_mart(spark, folder, "lasting-view")
+    database = _new_database()
+    load_plan.register_mart(mart, database)
+    load_plan.publish_report(mart, database)
+
+    def shown(stage):
+        return materialise(spark.table(f"{database}.{load_plan.REPORT_VIEW}").select(
+            F.lit(stage).alias("stage"), "mes_ano", "nome_grupo", "taxa_variacao_media", "deviation"))
+
+    stages = [shown("published")]
+    for mode, stage in (("replace", "replaced"), ("append", "appended")):
+        load_plan.load_workbooks(mart, _t(spark, folder, "workbook_manifest"), _sheet(spark, folder), mode=mode)
+        stages.append(shown(stage))
+    return reduce(DataFrame.unionByName, stages)
+
+
+def report_changes_by_load(spark, folder):
+    """What loading the manifest's workbooks changes in the variation report."""
+    mart, _ = _new_mart(spark, folder, "changes")
+    report = load_plan.load_workbooks(mart, _t(spark, folder, "workbook_manifest"), _sheet(spark, folder))
+    _, grupo, tempo = mart.dims()
+    return variation.report_changes(_t(spark, folder, "fato_indicador"), mart.facts(),
+                                    report.where(F.col("status") == "loaded").select("source"), tempo, grupo)
+
+
+def mart_repair(spark, folder):
+    """One fact per cell again, the removed facts in quarantine; counts per workbook."""
+    mart, _ = _new_mart(spark, folder, "repair")
+    return repair.repair_mart(mart)
+
+
 def workbook_load_append(spark, folder):
     """Load every manifest workbook in append mode; fact counts per source afterwards."""
     mart, _ = _new_mart(spark, folder, "load-append")

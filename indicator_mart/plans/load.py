@@ -99,7 +99,8 @@ class Mart:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.table_path(name))
 
-    def _append(self, name: str, rows: DataFrame) -> None:
+    def append_rows(self, name: str, rows: DataFrame) -> None:
+        """Add rows to one of the mart's tables."""
         rows.write.mode("append").parquet(self.table_path(name))
 
     def compact(self) -> None:
@@ -174,7 +175,7 @@ class Mart:
     def append_dimension(self, name: str, rows: DataFrame | None) -> None:
         """Append new members (nothing to do when there are none)."""
         if rows is not None:
-            rows.write.mode("append").parquet(self.table_path(name))
+            self.append_rows(name, rows)
 
     def write_facts(self, facts: DataFrame, mode: str, load_id: int, sources: DataFrame) -> None:
         """Append facts and make them current; ``replace`` hides every earlier fact of their workbooks.
@@ -185,10 +186,10 @@ class Mart:
         if mode not in ("replace", "append"):
             raise ValueError(f"unknown load mode {mode!r}")
         # Rebalanced, the number of files follows the size of the load.
-        self._append(FACTS, facts.select(*FACT_COLUMNS).hint("rebalance").withColumn("load_id", F.lit(load_id).cast("bigint")))
+        self.append_rows(FACTS, facts.select(*FACT_COLUMNS).hint("rebalance").withColumn("load_id", F.lit(load_id).cast("bigint")))
         log = sources.select("source").distinct().select(
             "source", F.lit(load_id).cast("bigint").alias("load_id"), F.lit(mode == "replace").alias("replaces"), F.current_timestamp().alias("loaded_at"))
-        self._append(LOADS, log.coalesce(1))
+        self.append_rows(LOADS, log.coalesce(1))
 
 
 # Table and column descriptions of the star schema, registered with the tables.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.catalog import join_bounded
 from indicator_mart.operators.series import RATE_TYPE, ordered_lag, pct_change_expr
+from indicator_mart.session import materialise
 
 # Indicator matched by the report, as a case-insensitive LIKE pattern.
 FLAGSHIP_PATTERN = "%resolvidas em 5 dias úteis%"
@@ -104,8 +105,10 @@ def long_report(rated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     group), not a join of the cells with their own aggregate, so the rated
     rows are computed once.
     """
-    scope = list(scope)
-    cells = _cells(rated, scope)
+    return _cell_report(_cells(rated, list(scope)), list(scope))
+
+
+def _cell_report(cells: DataFrame, scope: list[str]) -> DataFrame:
     month = Window.partitionBy(*scope, "mes_ano")
     mean = (F.sum("_sum").over(month) / F.sum("_n").over(month)).cast("decimal(38,18)")
     return cells.withColumn("_mean", mean).select(
@@ -235,7 +238,32 @@ def report_with_means(rated: DataFrame) -> DataFrame:
             .orderBy("mes_ano", "nome_grupo"))
 
 
-__all__ = ["FLAGSHIP_PATTERN", "RATE_TYPE", "indicator_series", "pct_change", "monthly_mean",
+def report_changes(old_facts: DataFrame, new_facts: DataFrame, sources: DataFrame, tempo: DataFrame, grupo: DataFrame,
+                   pattern: str = FLAGSHIP_PATTERN) -> DataFrame:
+    """What replacing the facts of some workbooks changes in the report, by month and group.
+
+    ``sources`` lists these workbooks.  Only groups with facts in them, before or
+    after, get new rates; all other groups keep their cells, and month means follow
+    from the cells.  One row per month and group that only one report has or whose
+    rounded figures differ; where a report lacks the pair, its figures are null.
+    """
+    def groups(facts):
+        return indicator_series(facts.join(sources, "source", "left_semi"), tempo, grupo, pattern).select("nome_grupo")
+
+    touched = materialise(groups(old_facts).union(groups(new_facts)).distinct())
+    before = materialise(_cells(pooled_rates(old_facts, tempo, grupo, pattern), []))
+    ids = grupo.join(touched, "nome_grupo", "left_semi")
+    again = _cells(pooled_rates(new_facts, tempo, ids, pattern), [])
+    after = before.join(touched, "nome_grupo", "left_anti").unionByName(again)
+
+    old, new = (_cell_report(cells, []).select("mes_ano", "nome_grupo", F.col("mean_rate").alias(f"{name}_mean"), F.col("deviation").alias(f"{name}_deviation"))
+                for name, cells in (("old", before), ("new", after)))
+    differs = ~(F.col("old_mean").eqNullSafe(F.col("new_mean")) & F.col("old_deviation").eqNullSafe(F.col("new_deviation")))
+    return (old.join(new, ["mes_ano", "nome_grupo"], "full_outer").where(differs)
+            .select("mes_ano", "nome_grupo", "old_mean", "new_mean", "old_deviation", "new_deviation"))
+
+
+__all__ = ["report_changes", "FLAGSHIP_PATTERN", "RATE_TYPE", "indicator_series", "pct_change", "monthly_mean",
            "deviation_from_mean", "pivot_categories", "variation_report",
            "variation_report_by_service", "variation_report_all_indicators", "report_with_means",
            "pooled_rates", "long_report", "with_rates"]

@@ -20,6 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicator_mart.session import materialise
+from indicator_mart.sources.manifest import file_name
+
 FETCH_SCHEMA = "source string, url string, status string, bytes bigint, error string"
 
 # Seconds a single download may take.
@@ -67,10 +70,44 @@ def _fetcher(raw_dir: str, timeout: float):
 
 
 def fetch_missing(plan: DataFrame, raw_dir: str, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
-    """Download planned workbooks not yet cached; one status row per plan entry."""
+    """Download planned workbooks not yet cached; one status row per plan entry.
+
+    The downloads run once, here: the result is a stored table.
+    """
     cached = plan.where(F.col("status") == "cached").select(
         "source", "url", F.lit("cached").alias("status"), F.col("cached_length").alias("bytes"),
         F.lit(None).cast("string").alias("error"))
     todo = plan.where(F.col("status") == "fetch").select("source", "url")
     fetched = todo.repartition("source").mapInPandas(_fetcher(raw_dir, timeout), FETCH_SCHEMA)
-    return cached.unionByName(fetched)
+    return materialise(cached.unionByName(fetched))
+
+
+def _saver(raw_dir: str):
+    folder = _local(raw_dir)
+
+    def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.makedirs(folder, exist_ok=True)
+        for batch in batches:
+            out = []
+            for source, url, content in zip(batch["source"], batch["path"], batch["content"]):
+                target = os.path.join(folder, source)
+                if os.path.exists(target):
+                    out.append((source, url, "cached", os.path.getsize(target), None))
+                    continue
+                partial = f"{target}.part-{os.getpid()}"
+                with open(partial, "wb") as file:
+                    file.write(content)
+                os.replace(partial, target)
+                out.append((source, url, "fetched", len(content), None))
+            yield pd.DataFrame(out, columns=["source", "url", "status", "bytes", "error"])
+
+    return save
+
+
+def save_files(files: DataFrame, raw_dir: str) -> DataFrame:
+    """Save delivered files (``path``, ``content``) in the raw folder under their names; one status row per file.
+
+    A name that the folder already holds is left as it is (``cached``).  Runs once.
+    """
+    named = files.select(file_name().alias("source"), "path", F.coalesce("content", F.lit(b"")).alias("content"))
+    return materialise(named.mapInPandas(_saver(raw_dir), FETCH_SCHEMA))

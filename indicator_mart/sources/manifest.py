@@ -17,7 +17,7 @@ DEFAULT_URL_PREFIX = "https://dados.example.org/indicadores/"
 
 # A raw path's last segment; a stem is ``letters + four digits + _ + rest``.
 _LAST_SEGMENT = r"([^/]*)$"
-_STEM_FORM = r"^([A-Za-z]+)(\d{4})_(.*)$"
+_WORKBOOK_NAME = r"(?s)^([A-Z]+)([0-9]{4})_.+\.ods\z"
 
 
 def _micros(ts):
@@ -60,17 +60,19 @@ def file_name(path_col: str = "path"):
 
 
 def source_from_path(listing: DataFrame) -> DataFrame:
-    """Workbook name, stem, service and year derived from each raw file path."""
+    """Workbook name, stem, service and year derived from each raw file path.
+
+    Service and year are null unless the whole name is that of a workbook.
+    """
     source = file_name()
     stem = F.when(source.contains("."), F.regexp_extract(source, r"^(.*)\.[^.]*$", 1)).otherwise(source)
-    well_formed = stem.rlike(_STEM_FORM)
-    servico = F.regexp_extract(F.regexp_extract(stem, _STEM_FORM, 1), r"^([A-Z]*)", 1)
+    workbook = source.rlike(_WORKBOOK_NAME)
     return listing.select(
         "path",
         source.alias("source"),
         stem.alias("stem"),
-        F.when(well_formed, servico).alias("servico"),
-        F.when(well_formed, F.regexp_extract(stem, _STEM_FORM, 2).cast("int")).alias("ano"),
+        F.when(workbook, F.regexp_extract(source, _WORKBOOK_NAME, 1)).alias("servico"),
+        F.when(workbook, F.regexp_extract(source, _WORKBOOK_NAME, 2).cast("int")).alias("ano"),
     )
 
 

@@ -1,12 +1,9 @@
--- Workbook name, stem, service and year from each raw path.
+-- Workbook name, stem, service and year from each raw path; nulls unless the whole name is a workbook's.
 WITH p AS (
   SELECT path, regexp_extract(path, '([^/]*)$', 1) AS source FROM raw_listing
-), s AS (
-  SELECT path, source,
-    CASE WHEN contains(source, '.') THEN regexp_extract(source, '^(.*)\.[^.]*$', 1) ELSE source END AS stem
-  FROM p
 )
-SELECT path, source, stem,
-  CASE WHEN regexp_matches(stem, '^[A-Za-z]+[0-9]{4}_') THEN regexp_extract(stem, '^([A-Z]*)', 1) END AS servico,
-  CASE WHEN regexp_matches(stem, '^[A-Za-z]+[0-9]{4}_') THEN CAST(regexp_extract(stem, '^[A-Za-z]+([0-9]{4})_', 1) AS INTEGER) END AS ano
-FROM s
+SELECT path, source,
+  CASE WHEN contains(source, '.') THEN regexp_extract(source, '^(.*)\.[^.]*$', 1) ELSE source END AS stem,
+  CASE WHEN regexp_full_match(source, '[A-Z]+[0-9]{4}_.+\.ods') THEN regexp_extract(source, '^[A-Z]+') END AS servico,
+  CASE WHEN regexp_full_match(source, '[A-Z]+[0-9]{4}_.+\.ods') THEN CAST(regexp_extract(source, '^[A-Z]+([0-9]{4})', 1) AS INTEGER) END AS ano
+FROM p

@@ -220,14 +220,14 @@ def test_stopped_load_shows_each_workbook_once(spark, monkeypatch):
     mart = empty_mart(spark)
     manifest, rows = base_inputs(spark)
     load_plan.load_workbooks(mart, manifest, rows)
-    append = load_plan.Mart._append
+    append = load_plan.Mart.append_rows
 
     def stop(self, name, df):
         if name == load_plan.LOADS:
             raise load_plan.StopRequested(name)
         append(self, name, df)
 
-    monkeypatch.setattr(load_plan.Mart, "_append", stop)
+    monkeypatch.setattr(load_plan.Mart, "append_rows", stop)
     with pytest.raises(load_plan.StopRequested):
         load_plan.load_workbooks(mart, manifest, rows)
     assert mart.facts().count() == 14
