@@ -14,6 +14,7 @@ node has few branches: no state fans out over the crowded top of the trie.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.session import materialise
+from indicator_mart.session import materialise, scratch_root
 
 # ASCII letters and U+00C0 to U+00FF, which UTF-8 writes as C3 and a second byte.
 LETTERS = re.compile(rb"(?:[A-Za-z]+|\xC3[\x80-\xBF])+")
@@ -29,6 +30,13 @@ MAX_TALLY = 500_000              # words a task counts before it passes them on
 LEVELS = 4                       # joined letter by letter after an edit; what is left then is compared at once
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder: smaller than a checkpoint, as safe against lost executors."""
+    path = f"{scratch_root(rows.sparkSession).rstrip('/')}/spelling-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word`` and ``n``: runs of letters in all texts, with A-Z lower-cased."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +82,7 @@ def neighbours(words: DataFrame, levels: int = LEVELS) -> DataFrame:
     words = words.select("word")
     # A neighbour is at most one letter shorter than the word it is searched for.
     paths = _split(words, "(length(letters) - 1) div 2")
-    edges = materialise(paths.groupBy("backward", "node", _letter(F.col("rest")).alias("letter"))
+    edges = _stored(paths.groupBy("backward", "node", _letter(F.col("rest")).alias("letter"))
                         .agg(F.bit_or(_bit(F.expr("substring(rest, 2, 1)"))).alias("below")))
 
     start = _split(words, "length(letters) div 2")
@@ -82,7 +90,7 @@ def neighbours(words: DataFrame, levels: int = LEVELS) -> DataFrame:
     kinds = F.array(F.col("rest"), F.when(F.col("rest") != "", F.expr("substring(rest, 2)")))      # inserted, replaced
     states = left.select("word", "backward", F.concat("node", "letter").alias("node"), "below", F.explode(kinds).alias("rest"))
     alive = F.col("below").bitwiseAND(_bit(_letter(F.col("rest")))) != 0
-    states = materialise(states.where(F.col("rest").isNotNull() & alive).drop("below"))
+    states = _stored(states.where(F.col("rest").isNotNull() & alive).drop("below"))
     for _ in range(levels):
         followed = states.withColumn("letter", _letter(F.col("rest"))).join(edges, ["backward", "node", "letter"])
         states = (followed.select("word", "backward", F.concat("node", "letter").alias("node"), F.expr("substring(rest, 2)").alias("rest"), "below")
@@ -113,12 +121,12 @@ def spelling_groups(docs: DataFrame, text_col: str = "text", min_letters: int =
     Other columns are not read.  Work grows with the square of a word's length, so
     runs of many thousands of letters that recur should be removed first.
     """
-    words = materialise(word_counts(docs, text_col).where((F.length("word") >= min_letters) & (F.col("n") >= min_count)))
+    words = _stored(word_counts(docs, text_col).where((F.length("word") >= min_letters) & (F.col("n") >= min_count)))
     near = neighbours(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = (near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), F.col("near").alias("form"))).alias("best"))
             .select("word", "n_near", "best.form", (-F.col("best.col1")).alias("form_n")))
     usual = F.col("form_n") >= ratio * F.col("n")
-    judged = materialise(words.join(best, "word", "left").select(
+    judged = _stored(words.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), *[F.when(usual, F.col(c)).alias(c) for c in ("form", "form_n")]))
     return (judged.join(_roots(judged.where("form is not null")), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
