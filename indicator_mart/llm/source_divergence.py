@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,31 +37,31 @@ def _chunks(docs: DataFrame) -> DataFrame:
     """White-space chunks of ``lang, source, text`` rows: occurrences ``n`` and ``documents``, in part counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: tuple = ()
-        found: dict[bytes, list[int]] = {}
+        occurrences: Counter = Counter()
+        documents: Counter = Counter()
 
         def rows() -> pa.RecordBatch:
-            chunks = sorted(found)
-            numbers = zip(*map(found.__getitem__, chunks))
-            batch = pa.RecordBatch.from_arrays([*(pa.repeat(pa.scalar(g, pa.string()), len(found)) for g in group),
-                                                pa.array([c.decode() for c in chunks], pa.string()), *(pa.array(x, pa.int64()) for x in numbers)],
-                                               names=["lang", "source", "chunk", "n", "documents"])
-            found.clear()
+            chunks = sorted(documents)
+            batch = pa.RecordBatch.from_arrays(
+                [*(pa.repeat(pa.scalar(g, pa.string()), len(chunks)) for g in group), pa.array([c.decode() for c in chunks], pa.string()),
+                 *(pa.array(list(map(counts.__getitem__, chunks)), pa.int64()) for counts in (occurrences, documents))],
+                names=["lang", "source", "chunk", "n", "documents"])
+            occurrences.clear()
+            documents.clear()
             return batch
 
         for batch in batches:
             langs, sources, texts = batch.columns
             for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), texts):
-                if found and ((lang, source) != group or len(found) > MAX_CHUNKS):
+                if documents and ((lang, source) != group or len(documents) > MAX_CHUNKS):
                     yield rows()
-                group = lang, source
-                for chunk, n in _counted(text.as_py()).items():
-                    seen = found.get(chunk)
-                    if seen is None:
-                        found[chunk] = [n, 1]
-                    else:
-                        seen[0] += n
-                        seen[1] += 1
-        if found:
+                group, held = (lang, source), set()
+                for part in _parts(text.as_py()):
+                    chunks = part.encode().split()
+                    occurrences.update(chunks)
+                    held.update(chunks)
+                documents.update(held)
+        if documents:
             yield rows()
 
     # Sorted within its partition, a source is counted as a whole.
@@ -93,10 +94,11 @@ def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
             held: list[str] = []
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 row += 1
-                found = {term.decode() for chunk in _counted(text.as_py()) for term in sought[chunk]}
+                chunks = set(chain.from_iterable(part.encode().split() for part in _parts(text.as_py())))
+                found = set(chain.from_iterable(map(sought.__getitem__, chunks)))
                 rows += [row] * len(found)
                 langs += [lang] * len(found)
-                held += found
+                held += [term.decode() for term in found]
                 if len(sought) > MAX_CHUNKS:
                     sought.clear()
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(langs, pa.string()), pa.array(held, pa.string())], names=["row", "lang", "term"])
@@ -104,13 +106,6 @@ def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(look, "row long, lang string, term string")
 
 
-def _counted(text: str) -> Counter:
-    counts: Counter = Counter()
-    for part in _parts(text):
-        counts.update(part.encode().split())
-    return counts
-
-
 def _parts(text: str) -> Iterator[str]:
     """A long text in pieces cut at white space."""
     at = 0
