@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -73,13 +72,15 @@ class _Sought(dict):
 
     def __init__(self, terms: Bitmap):
         super().__init__()
-        self.terms = terms
+        self.bits, self.mask = terms.words.astype("<u8").tobytes(), terms.bits - 1
 
     def __missing__(self, chunk: bytes) -> list[bytes]:
-        found = _TERM_BYTES.findall(chunk.lower())
-        hashes = np.fromiter((xxhash.xxh64_intdigest(term, 42) for term in found), np.uint64, len(found))      # as Spark's xxhash64
-        self[chunk] = [found[i] for i in np.flatnonzero(self.terms.has(hashes))]
-        return self[chunk]
+        self[chunk] = found = []
+        for term in _TERM_BYTES.findall(chunk.lower()):
+            place = xxhash.xxh64_intdigest(term, 42) & self.mask        # as Spark's xxhash64
+            if self.bits[place >> 3] >> (place & 7) & 1:
+                found.append(term)
+        return found
 
 
 def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
