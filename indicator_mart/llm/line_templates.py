@@ -6,10 +6,12 @@ other tokens share a template.  What is left in a leaf is generalised once more:
 a token that recurs in its place stays, any other becomes a variable field.
 
 A template is boilerplate when it recurs across documents that otherwise differ:
-the nearest lines around it that do not recur are many different ones.  Documents
-of which nearly all words recur are copies, or cannot be told from copies.  They
-only show that a line is boilerplate if its direct neighbours vary; else their
-lines are left for the document and passage operators.
+the nearest lines around it that do not recur are many different ones.  A document
+of which nearly all words recur may be a copy with a few lines changed, or a short
+text in a long frame.  A changed line stands where the other copies repeat one; the
+text in a frame stands beside a line that nearly always has a neighbour of its own.
+Only the second shows that the lines around it are boilerplate.  Lines of copies are
+left for the document and passage operators.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.llm.bitmap import Bitmap
+from indicator_mart.llm.columns import spare_name
 from indicator_mart.llm.textblocks import TextBlock, mix, run_hashes, text_blocks
 from indicator_mart.session import materialise
 
@@ -29,6 +32,7 @@ MIN_DOCUMENTS = 10
 LEADING = 2
 FIXED_SHARE = 0.6                # of a template's tokens that are not variable fields
 COPIED_SHARE = 0.75              # of a document's words in recurring lines, above which it may be a copy
+FRAME_SHARE = 0.5                # of the documents with a frame's border line, those that put a line of their own beside it
 _FIELD = np.uint64(0x5BD1E995)
 _EDGE = np.uint64(1)
 
@@ -108,27 +112,41 @@ def _frequent(lines: DataFrame, column: str, least: int) -> DataFrame:
 
 
 def _surrounded(placed: DataFrame) -> DataFrame:
-    """Recurring lines with ``above`` and ``below``, the nearest lines that do not recur; null in a possible copy."""
+    """Recurring lines with ``above`` and ``below``: the nearest lines that do not recur.
+
+    Each holds that line's template as ``value``.  In a possible copy, ``border`` names
+    the recurring template beside it; elsewhere it is null.
+    """
     document = Window.partitionBy("key")
     repeated = F.count("*").over(Window.partitionBy("key", "line"))      # the same row may be there several times
     found = placed.withColumn("weight", F.col("size") / repeated)
+    differs = F.sum("weight").over(document) <= COPIED_SHARE * F.col("words")
+    found = found.withColumn("border", F.when(~differs, F.col("template")))
     for name, beside, order in (("above", "before", F.col("line").asc()), ("below", "after", F.col("line").desc())):
         lines = document.orderBy(order)
         nearest = F.last("own").over(lines.rangeBetween(Window.unboundedPreceding, -1))
-        found = found.withColumn("outer", F.when(~F.col(beside).eqNullSafe(nearest), F.col(beside)))
+        outer = F.struct("border", F.col(beside).alias("value"))
+        found = found.withColumn("outer", F.when(~F.col(beside).eqNullSafe(nearest), outer))
         found = found.withColumn(name, F.last("outer", ignorenulls=True).over(lines))
-    differs = F.sum("weight").over(document) <= COPIED_SHARE * F.col("words")
-    return found.select("template", "before", "after", "copy", *[F.when(differs, F.col(c)).alias(c) for c in ("above", "below")])
+    return found.select("template", "before", "after", "copy", "above", "below")
 
 
 def _boilerplate(placed: DataFrame, least: int) -> DataFrame:
     """Templates that recur in varied surroundings; documents of the same lines count once."""
-    sides = ["before", "after", "copy", "above", "below"]
-    seen = _surrounded(placed).select("template", F.posexplode(F.array(*sides)).alias("side", "value")).where("value is not null")
-    places = (seen.groupBy("template", "side", "value").agg(F.lit(1).alias("one")).groupBy("template")
-              .agg(*[F.count_if(F.col("side") == i).alias(side) for i, side in enumerate(sides)]))
-    direct, outer = F.greatest("before", "after"), F.greatest("above", "below")
-    return places.where((outer >= least) | ((direct >= least) & (3 * direct >= F.col("copy")))).select("template")
+    alone = [F.struct(F.lit(None).cast("long").alias("border"), F.col(c).alias("value")) for c in ("before", "after", "copy")]
+    seen = (_surrounded(placed).select("template", F.posexplode(F.array(*alone, "above", "below")).alias("side", "found"))
+            .select("template", "side", "found.*").where("value is not null"))
+    counts = materialise(seen.groupBy("template", "side", "border", "value").agg(F.lit(1).alias("one"))
+                         .groupBy("template", "side", "border").agg(F.count("*").alias("n")))
+    before, after, copy = (F.coalesce(F.max(F.when(F.col("side") == i, F.col("n"))), F.lit(0)) for i in range(3))
+    direct = counts.where("side < 3").groupBy("template").agg(before.alias("before"), after.alias("after"), copy.alias("copy"))
+    varied = F.greatest("before", "after")
+    alone = direct.where((varied >= least) & (3 * varied >= F.col("copy"))).select("template")
+
+    beside = F.when(F.col("side") == 3, F.col("before")).otherwise(F.col("after"))
+    around = counts.where((F.col("side") >= 3) & (F.col("n") >= least))
+    framed = around.join(direct.withColumnRenamed("template", "border"), "border").where(beside >= FRAME_SHARE * F.col("copy"))
+    return alone.union(around.where("border is null").select("template")).union(framed.select("template")).distinct()
 
 
 def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,12 +181,17 @@ def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     ``count_col`` names an added column with the number of lines dropped.  Null
     texts stay null, a text of nothing but boilerplate becomes empty, and blank
-    lines stay.  Repeated rows are each cut, and count as one document.
+    lines stay.  Repeated rows are each cut, and count as one document.  The
+    documents may have further columns of any name.
     """
-    key, lines, texts = "_row_key", "_lines", F.col(text_col)
-    found = boilerplate_lines(docs, id_col, text_col, least).select(F.col("key").alias(key), F.col("lines").alias(lines))
+    key, keep, dropped = (spare_name(docs, name) for name in ("row_key", "keep", "dropped"))
+    numbers = F.array_sort("lines")
+    gaps = F.zip_with(numbers, F.concat(F.array(F.lit(-1)), numbers),
+                      lambda at, last: F.when(at.isNotNull(), F.concat(F.array_repeat(F.lit(True), at - last - 1), F.array(F.lit(False)))))
+    found = boilerplate_lines(docs, id_col, text_col, least).select(
+        F.col("key").alias(key), F.flatten(F.filter(gaps, lambda x: x.isNotNull())).alias(keep), F.size("lines").alias(dropped))
     joined = docs.withColumn(key, F.xxhash64(id_col, text_col)).join(found, key, "left")
-    kept = F.filter(F.split(texts, "\n", -1), lambda _, i: ~F.array_contains(lines, i))
-    cut = F.when(F.col(lines).isNull(), texts).otherwise(F.array_join(kept, "\n"))
-    counted = [F.coalesce(F.size(lines), F.lit(0)).cast("long").alias(count_col)] if count_col else []
+    kept = F.filter(F.split(text_col, "\n", -1), lambda _, i: F.coalesce(F.get(keep, i), F.lit(True)))
+    cut = F.when(F.col(keep).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    counted = [F.coalesce(dropped, F.lit(0)).cast("long").alias(count_col)] if count_col else []
     return joined.select(*[cut.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != count_col], *counted)

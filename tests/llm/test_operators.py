@@ -186,6 +186,17 @@ def test_boilerplate_blocks_go_also_where_copies_hold_their_lines(frame):
     assert got == dict(rows) | {100 + i: "\n".join(copied) for i in range(100)} | {i: "\n".join(lines) for i, lines in near}
 
 
+def test_short_texts_in_a_long_frame_lose_it(frame):
+    r = random.Random(12)
+    head, footer = _words(r, 9), [_words(r, 9) for _ in range(4)]
+    own = {i: _words(r, 8) for i in range(120)}
+    pages = [(i, "\n".join([*([head] if i >= 60 else []), t, *footer])) for i, t in own.items()]
+    docs = frame(pages).selectExpr("*", "doc_id as keep", "text as row_key", "1 as Dropped", "2 as _keep")
+    got = line_templates.drop_boilerplate(docs)
+    assert got.columns == docs.columns
+    assert {d.doc_id: (d.text, d.keep, d.row_key, d.Dropped, d._keep) for d in got.collect()} == {i: (own[i], i, t, 1, 2) for i, t in pages}
+
+
 def test_packing_holds_every_token_once(frame, rows):
     limits = packing.Limits(tokens=256, segments=8, loss_tokens=200, waiting=16)
     pieces = packing.pack_sequences(frame(rows[:-1]), vocabulary_path(), limits=limits).collect()
