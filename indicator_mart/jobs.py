@@ -154,6 +154,12 @@ def year_over_year_change(spark, folder):
     return stats.year_over_year(named)
 
 
+def below_average_runs(spark, folder):
+    """How long each group stayed below its service's average in the flagship indicator."""
+    facts = _t(spark, folder, "fato_indicador").where(F.col("indicador").ilike(variation.FLAGSHIP_PATTERN))
+    return stats.below_average_runs(stats.named(facts, *(_t(spark, folder, n) for n in ("dim_tempo", "dim_grupo", "dim_servico"))))
+
+
 def mart_denormalize(spark, folder):
     """Every fact with its service, group and month names."""
     return star.denormalize(_t(spark, folder, "fato_indicador"), _t(spark, folder, "dim_servico"),
@@ -238,6 +244,12 @@ def value_scale_check(spark, folder):
     return stats.value_scale_check(_prepared(spark, folder), _t(spark, folder, "fato_indicador"))
 
 
+def unusual_new_values(spark, folder):
+    """Values of new workbooks that break with the same group's history in the mart."""
+    named = stats.named(_t(spark, folder, "fato_indicador"), grupo=_t(spark, folder, "dim_grupo"), servico=_t(spark, folder, "dim_servico"))
+    return stats.unusual_new_values(_prepared(spark, folder), named)
+
+
 # ---------------------------------------------------------------- reshaping
 
 
@@ -446,6 +458,22 @@ def mart_repair(spark, folder):
     return repair.repair_mart(mart)
 
 
+def merge_group_spellings(spark, folder):
+    """One member per group after a load, whatever the case and outer white space of its name."""
+    mart, _ = _new_mart(spark, folder, "merge-groups")
+    load_plan.load_workbooks(mart, _t(spark, folder, "workbook_manifest"), _sheet(spark, folder))
+    return repair.merge_group_spellings(mart)
+
+
+def undo_revisions(spark, folder):
+    """Facts per workbook after a load whose revised editions were taken back."""
+    mart, _ = _new_mart(spark, folder, "undo")
+    load_plan.load_workbooks(mart, _t(spark, folder, "workbook_manifest"), _sheet(spark, folder))
+    restored = repair.undo_revisions(mart).withColumn("restored", F.lit(True))
+    totals = mart.facts().groupBy("source").agg(F.count(F.lit(1)).alias("facts"), F.sum("valor").alias("valor_total"))
+    return totals.join(restored, "source", "left").select("source", F.coalesce("restored", F.lit(False)).alias("restored"), "facts", "valor_total")
+
+
 def workbook_load_append(spark, folder):
     """Load every manifest workbook in append mode; fact counts per source afterwards."""
     mart, _ = _new_mart(spark, folder, "load-append")

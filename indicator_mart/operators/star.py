@@ -60,13 +60,14 @@ def new_members(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
 
 
 def upsert_dimension(existing: DataFrame, incoming: DataFrame, key: Sequence[str], id_col: str,
-                     extra: dict | None = None) -> tuple[DataFrame, DataFrame]:
+                     extra: dict | None = None, last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Return ``(dimension after the upsert, new rows or None when nothing is new)``.
 
     New members are materialised with a reliable checkpoint (in the cluster's
     checkpoint folder) before they are numbered, so a recomputation cannot
     change their ids.  ``extra`` maps added columns to expressions over the key
-    (the year and month of a time member).
+    (the year and month of a time member).  New ids follow ``last_id``, by default
+    the largest one of the existing members.
     """
     added = new_members(existing, incoming, key)
     for name, expr in (extra or {}).items():
@@ -74,7 +75,7 @@ def upsert_dimension(existing: DataFrame, incoming: DataFrame, key: Sequence[str
     added = materialise(added)
     if added.isEmpty():
         return existing, None
-    start = max_id(existing, id_col) + 1
+    start = (max_id(existing, id_col) if last_id is None else last_id) + 1
     numbered = number_rows(added, id_col, start, order=list(key)).select(*existing.columns)
     return existing.unionByName(numbered), numbered
 

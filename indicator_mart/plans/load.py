@@ -56,7 +56,10 @@ SCHEMAS = {
     # Fact id ranges handed out by loads: one small row per load.
     "fact_id_ranges": "first_id bigint, last_id bigint, reserved_at timestamp",
     # What each load made current: a row per workbook, all rows of a load in one file.
-    "fact_loads": "source string, load_id bigint, replaces boolean, loaded_at timestamp",
+    # A row with ``undoes`` takes that load of the workbook back.
+    "fact_loads": "source string, load_id bigint, replaces boolean, loaded_at timestamp, undoes bigint",
+    # Groups that became part of another one, and the load that moved their facts.
+    "merged_groups": "id_grupo bigint, kept_id bigint, load_id bigint",
     # Where the read-only facts are that the mart started from.
     "fact_base": "base_facts string",
     # Facts taken out of the mart by a repair, with the reason.
@@ -68,6 +71,7 @@ STORED = {FACTS: SCHEMAS[FACTS] + ", load_id bigint"}
 LOADS = "fact_loads"
 BASE = "fact_base"
 QUARANTINE = "quarantine"
+MERGED = "merged_groups"
 
 
 class StopRequested(RuntimeError):
@@ -82,7 +86,7 @@ class Mart:
     facts, never rewritten.  Loads append to ``fato_indicador``; the id of its load
     stands beside each fact.  The log ``fact_loads`` says which workbooks a load
     holds and whether it replaces what was there: a fact counts when its load is
-    logged and no later load replaces its workbook.  So a load writes only the
+    logged and not undone, and no later load replaces its workbook.  So a load writes only the
     workbooks it loads, however large the history is, and becomes current as a whole.
     """
 
@@ -113,11 +117,28 @@ class Mart:
         self.write_facts(facts, "replace", self.reserve_fact_ids(1), facts.select("source"))
 
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return tuple(self.read(n) for n in DIMENSIONS)
+        return tuple(self.spark.sql(self.dimension_sql(n)) for n in DIMENSIONS)
+
+    def dimension_sql(self, name: str) -> str:
+        """A dimension's current members as SQL; groups merged into another one are left out."""
+        members = f"SELECT {', '.join(c.split()[0] for c in SCHEMAS[name].split(', '))} FROM parquet.`{self.table_path(name)}`"
+        if name != "dim_grupo":
+            return members
+        return f"""
+            {members} g LEFT ANTI JOIN (
+                SELECT id_grupo FROM parquet.`{self.table_path(MERGED)}` m LEFT SEMI JOIN parquet.`{self.table_path(LOADS)}` l ON m.load_id = l.load_id) gone
+            USING (id_grupo)"""
+
+    def loads_sql(self) -> str:
+        """The log's entries that were not undone, as SQL."""
+        log = f"parquet.`{self.table_path(LOADS)}`"
+        return f"""
+            SELECT source, load_id, replaces FROM {log} a WHERE undoes IS NULL
+            AND NOT EXISTS (SELECT 1 FROM {log} u WHERE u.undoes = a.load_id AND u.source = a.source)"""
 
     def facts_sql(self) -> str:
         """The current facts as SQL over the mart's files, listed anew whenever it is planned."""
-        columns, log = ", ".join(FACT_COLUMNS), f"parquet.`{self.table_path(LOADS)}`"
+        columns, log = ", ".join(FACT_COLUMNS), f"({self.loads_sql()})"
         loaded = f"""
             SELECT {columns} FROM parquet.`{self.table_path(FACTS)}` f LEFT SEMI JOIN (
                 SELECT source, load_id, max(CASE WHEN replaces THEN load_id ELSE 0 END) OVER (PARTITION BY source) AS since FROM {log}) l
@@ -145,7 +166,7 @@ class Mart:
         for name, df in zip(DIMENSIONS, (dim_servico, dim_grupo, dim_tempo)):
             df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]).write.mode("overwrite").parquet(
                 mart.table_path(name))
-        for name in (FACTS, LOADS, QUARANTINE):
+        for name in (FACTS, LOADS, QUARANTINE, MERGED):
             spark.createDataFrame([], STORED.get(name, SCHEMAS[name])).write.mode("overwrite").parquet(mart.table_path(name))
         spark.createDataFrame([(base_facts,)], SCHEMAS[BASE]).write.mode("overwrite").parquet(mart.table_path(BASE))
         last = 0
@@ -187,9 +208,21 @@ class Mart:
             raise ValueError(f"unknown load mode {mode!r}")
         # Rebalanced, the number of files follows the size of the load.
         self.append_rows(FACTS, facts.select(*FACT_COLUMNS).hint("rebalance").withColumn("load_id", F.lit(load_id).cast("bigint")))
-        log = sources.select("source").distinct().select(
-            "source", F.lit(load_id).cast("bigint").alias("load_id"), F.lit(mode == "replace").alias("replaces"), F.current_timestamp().alias("loaded_at"))
-        self.append_rows(LOADS, log.coalesce(1))
+        self._log(sources, load_id, mode == "replace")
+
+    def _log(self, sources: DataFrame, load_id: int, replaces: bool, undoes: int | None = None) -> None:
+        entries = sources.select("source").distinct().select(
+            "source", F.lit(load_id).cast("bigint").alias("load_id"), F.lit(replaces).alias("replaces"),
+            F.current_timestamp().alias("loaded_at"), F.lit(undoes).cast("bigint").alias("undoes"))
+        self.append_rows(LOADS, entries.coalesce(1))
+
+    def undo(self, load_id: int, sources: DataFrame) -> None:
+        """Take a load of the given workbooks back: the facts that it replaced are current again, as they were.
+
+        One appended file of the log does it, so readers see old or new facts of a
+        workbook, never both or neither.
+        """
+        self._log(sources, self.reserve_fact_ids(1), False, undoes=load_id)
 
 
 # Table and column descriptions of the star schema, registered with the tables.
@@ -219,7 +252,7 @@ def register_mart(mart: Mart, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, (comment, columns) in TABLE_COMMENTS.items():
         listed = ", ".join(f"`{column}` COMMENT '{text}'" for column, text in columns.items())
-        stored = mart.facts_sql() if name == FACTS else f"SELECT {', '.join(columns)} FROM parquet.`{mart.table_path(name)}`"
+        stored = mart.facts_sql() if name == FACTS else mart.dimension_sql(name)
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` ({listed}) COMMENT '{comment}' AS {stored}")
 
 
@@ -294,7 +327,8 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     _, new_s = star.upsert_dimension(dim_servico, rows.select(F.col("servico").alias("nome_servico")),
                                      ["nome_servico"], "id_servico")
     mart.append_dimension("dim_servico", new_s)
-    _, new_g = star.upsert_dimension(dim_grupo, rows.select("nome_grupo"), ["nome_grupo"], "id_grupo")
+    _, new_g = star.upsert_dimension(dim_grupo, rows.select("nome_grupo"), ["nome_grupo"], "id_grupo",
+                                     last_id=star.max_id(mart.read("dim_grupo"), "id_grupo"))
     mart.append_dimension("dim_grupo", new_g)
     _, new_t = star.upsert_dimension(dim_tempo, rows.select("mes_ano"), ["mes_ano"], "id_tempo",
                                      {"ano": F.year("mes_ano"), "mes": F.month("mes_ano")})
