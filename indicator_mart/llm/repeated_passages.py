@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from indicator_mart.llm.bitmap import Bitmap
+from indicator_mart.llm.columns import spare_name
 from indicator_mart.llm.textblocks import TextBlock, text_blocks, window_hashes
 from indicator_mart.session import materialise
 
@@ -243,12 +244,14 @@ def keep_first_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The documents, with all their columns, each shared passage left only where it stands first.
 
     A document of which nothing but white space is left goes; texts without
-    repeats, null and empty ones included, stay as they are.
+    repeats, null and empty ones included, stay as they are.  The documents may
+    have further columns of any name.
     """
-    spans = (repeated_passages(docs, id_col, text_col).where(~F.col("first")).groupBy(F.col(id_col).alias("_id"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans")))
-    joined = docs.join(spans, F.col(id_col) == F.col("_id"), "left")
-    given = F.when(F.col("_spans").isNotNull(), F.col(text_col))
-    joined = joined.withColumn("_cut", _cut(given, F.col("_spans.start"), F.col("_spans.end")))
-    left = joined.where(F.col("_cut").isNull() | F.col("_cut").rlike(r"[^\x20\x09-\x0D]"))
-    return left.select(*[F.coalesce("_cut", text_col).alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    key, places, cut = (spare_name(docs, name) for name in ("cut_id", "spans", "cut"))
+    spans = (repeated_passages(docs, id_col, text_col).where(~F.col("first")).groupBy(F.col(id_col).alias(key))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(places)))
+    joined = docs.join(spans, F.col(id_col) == F.col(key), "left")
+    given = F.when(F.col(places).isNotNull(), F.col(text_col))
+    joined = joined.withColumn(cut, _cut(given, F.col(places)["start"], F.col(places)["end"]))
+    left = joined.where(F.col(cut).isNull() | F.col(cut).rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*[F.coalesce(cut, text_col).alias(c) if c == text_col else F.col(c) for c in docs.columns])

@@ -64,8 +64,11 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule], field: st
 
 
 def address(url: Column) -> Column:
-    """The form that equivalent addresses share; null for what has no host."""
-    host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
+    """The form that equivalent addresses share; null for what has no host.
+
+    A leading ``www.`` or ``m.`` makes no difference, unless it is the site's own name (``m.com``).
+    """
+    host = F.regexp_replace(url_host(url), r"^(www|m)\.(?=[^.]+\.[^.])", "")
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
     kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(r"^(utm_[^=]*|ref|fbclid|gclid)(=|$)"))
     return F.when(host != "", F.concat_ws("?", F.concat(host, F.regexp_replace(url_path(url), "/+$", "")),

@@ -148,7 +148,10 @@ def test_passages_stay_where_they_stand_first(frame):
     r = random.Random(5)
     passage = _words(r, 60)
     docs = frame([(1, f"one {passage} end"), (2, f"two {passage} end."), (3, passage), (4, None)])
-    left = {r.doc_id: r.text for r in repeated_passages.keep_first_passages(docs).collect()}
+    docs = docs.selectExpr("*", "7 as _id", "8 as Spans", "9 as cut", "9 as _cut")
+    kept = repeated_passages.keep_first_passages(docs)
+    assert kept.columns == docs.columns and {(r._id, r.Spans, r.cut, r._cut) for r in kept.collect()} == {(7, 8, 9, 9)}
+    left = {r.doc_id: r.text for r in kept.collect()}
     assert left == {1: f"one {passage} end", 2: "two end.", 4: None}
 
 
@@ -263,6 +266,13 @@ def test_aliases_follow_their_group_unless_one_is_allowed(spark):
     assert (got[4].host, got[4].path, got[8].rule, got[6].host) == ("d.com", "/q", "example.com/de/", "")
 
 
+def test_a_site_called_m_is_no_mobile_form(spark):
+    pages = [(1, "http://m.com/", '<link rel="canonical" href="http://bad.net/">'), (2, "http://www.com/", None), (3, "http://m.a.com/", None),
+             (4, "http://www.a.com/", '<link rel="canonical" href="http://bad.net/">')]
+    got = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
 def test_every_link_of_a_page_counts(spark):
     def page(url, *targets):
         return url, f'<link rel="canonical" href="{url}">' + "".join(f'<meta http-equiv="refresh" content="0; url={t}">' for t in targets)
