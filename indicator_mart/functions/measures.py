@@ -23,18 +23,26 @@ _WIDE = "decimal(38,20)"
 _INTEGER_DIGITS = 17             # of decimal(20,3)
 
 
-def _shifted(text: Column) -> Column:
-    """The plain decimal text of a number with an exponent, cut after four places.
+def _parts(text: Column) -> tuple[Column, Column, Column]:
+    """Sign, digits without leading zeros (empty for zero) and how many of them stand before the point."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, r"^([+-]?)(\d*)\.?(\d*)(?:[eE]\+?(-?\d+))?", i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    significant = F.ltrim(digits, F.lit("0"))
+    # An exponent beyond 64 bits decides by its sign alone.
+    power = F.when(exponent == "", 0).otherwise(
+        F.coalesce(exponent.try_cast("bigint"), F.when(exponent.startswith("-"), -10**12).otherwise(10**12)))
+    return sign, significant, (F.length(whole) - F.length(digits) + F.length(significant)
+                               + F.greatest(F.least(power, F.lit(10**12)), F.lit(-10**12)))
+
+
+def _shifted(text: Column, moved: int = 0) -> Column:
+    """The plain decimal text of a number, its point moved right by ``moved``, cut after four places.
 
     The fourth place decides how the third is rounded.  Null when the number has
     more integer digits than a measure.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, r"^([+-]?)(\d*)\.?(\d*)[eE]\+?(-?\d+)", i) for i in range(1, 5))
-    digits = F.concat(whole, fraction)
-    significant = F.ltrim(digits, F.lit("0"))
-    # An exponent beyond 64 bits decides by its sign alone.
-    power = F.coalesce(exponent.try_cast("bigint"), F.when(exponent.startswith("-"), -10**12).otherwise(10**12))
-    point = F.length(whole) - F.length(digits) + F.length(significant) + F.greatest(F.least(power, F.lit(10**12)), F.lit(-10**12))
+    sign, significant, point = _parts(text)
+    point = point + moved
     places = F.greatest(point, F.lit(-4)).cast("int")        # integer digits; below 0, zeros after the point
     plain = F.when(places > 0, F.concat(F.rpad(F.substring(significant, F.lit(1), places), places, "0"), F.lit("."), F.substring(significant, places + 1, F.lit(4))))
     small = F.concat(F.lit("0."), F.substring(F.concat(F.repeat(F.lit("0"), -places), significant), 1, 4))
@@ -42,6 +50,22 @@ def _shifted(text: Column) -> Column:
             .when(point <= _INTEGER_DIGITS, F.concat(sign, F.coalesce(plain, small))))
 
 
+def parse_percentage(text: Column) -> Column:
+    """A hundred times the value of a measure text, rounded once after that; null for a fault."""
+    return F.when(text.rlike(MEASURE_PATTERN), F.round(_shifted(text, 2).try_cast(_WIDE), 3).try_cast(MEASURE_TYPE))
+
+
+def is_fraction(text: Column) -> Column:
+    """Whether a measure text's exact value, not the rounded one, lies from 0 to 1."""
+    sign, significant, point = _parts(text)
+    return (significant == "") | ((sign != "-") & ((point <= 0) | ((point == 1) & significant.rlike("^10*$"))))
+
+
+def is_zero(text: Column) -> Column:
+    """Whether a measure text's exact value is 0."""
+    return _parts(text)[1] == ""
+
+
 def parse_measure(text: Column) -> Column:
     """``decimal(20,3)`` value of a measure text, or null for a fault."""
     plain = F.when(text.rlike(r"[eE]\S*\z") & text.rlike(MEASURE_PATTERN), _shifted(text)).otherwise(text)

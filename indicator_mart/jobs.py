@@ -24,7 +24,7 @@ from indicator_mart.plans import delivery, repair, snapshots, variation
 from indicator_mart.session import materialise, new_scratch_dir
 from indicator_mart.sources import fetch as fetch_source
 from indicator_mart.sources import manifest as manifest_source
-from indicator_mart.sources import workbook
+from indicator_mart.sources import workbook, workbook_writer
 from indicator_mart.streaming import report as report_stream
 from indicator_mart.streaming import workbook_load as load_stream
 
@@ -265,7 +265,15 @@ def header_normalise(spark, folder):
 def header_anomalies(spark, folder):
     """What is irregular in each workbook's header."""
     sheet = _sheet(spark, folder)
-    return quality.header_anomalies(sheet.select("source").distinct(), reshape.header_cells(sheet))
+    return quality.header_anomalies(sheet, reshape.header_cells(sheet))
+
+
+def workbook_scan_round_trip(spark, folder):
+    """The filled rows of every workbook's first sheet, written as spreadsheet files and scanned back."""
+    raw = new_scratch_dir(spark, "workbooks")
+    workbook_writer.write_workbooks(_sheet(spark, folder), raw)
+    first = workbook.scan_workbooks(spark, raw).where((F.col("sheet") == reshape.DATA_SHEET) & (F.size("cells") > 0))
+    return first.select("source", "sheet_row", "cells")
 
 
 def wide_to_long(spark, folder):
@@ -416,6 +424,18 @@ def workbook_load_replace(spark, folder):
                                     mode="replace", snapshot_dir=f"{path}/snapshots", database=_new_database())
 
 
+def load_fractions_as_percent(spark, folder):
+    """The variation report after a load that brings percentages given as fractions to the mart's unit.
+
+    The outcome per workbook, with those converted, is stored beside the mart.
+    """
+    mart, path = _new_mart(spark, folder, "load-percent")
+    outcome = load_plan.load_workbooks(mart, _t(spark, folder, "workbook_manifest"), _sheet(spark, folder), fractions_as_percent=True)
+    outcome.write.parquet(f"{path}/outcome")
+    _, grupo, tempo = mart.dims()
+    return variation.report_with_means(variation.pooled_rates(mart.facts(), tempo, grupo))
+
+
 def raw_files_to_report(spark, folder):
     """A delivery of raw workbook files saved, read, loaded and reported in one run."""
     mart, path = _new_mart(spark, folder, "delivery")

@@ -31,7 +31,7 @@ WITH h AS (
     bool_or(label = 'VARIÁVEL') AS has_indicator
   FROM hn GROUP BY source
 )
-SELECT s.source, p.source IS NULL AS missing_header, coalesce(p.padded, 0) AS padded,
+SELECT s.source, s.source NOT IN (SELECT source FROM h) AS missing_header, coalesce(p.padded, 0) AS padded,
   coalesce(p.unnamed, 0) AS unnamed, coalesce(p.non_month, 0) AS non_month, coalesce(p.repeated, 0) AS repeated,
   coalesce(p.has_group, false) AS has_group, coalesce(p.has_indicator, false) AS has_indicator
 FROM (SELECT DISTINCT source FROM sheet_rows) s LEFT JOIN per p ON p.source = s.source

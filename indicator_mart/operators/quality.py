@@ -17,6 +17,7 @@ from indicator_mart.catalog import join_bounded
 from indicator_mart.functions.measures import parse_measure
 from indicator_mart.functions.periods import parse_month_label
 from indicator_mart.functions.text import GROUP_LABEL, INDICATOR_LABEL, trim_unicode
+from indicator_mart.operators.reshape import DATA_SHEET, HEADER_ROW
 
 MAX_GROUP = 100
 MAX_INDICATOR = 200
@@ -105,10 +106,10 @@ def empty_batches(manifest: DataFrame, layout: DataFrame, counts: DataFrame) ->
                         .otherwise(F.lit("no_months"))))
 
 
-def header_anomalies(sheet_sources: DataFrame, cells: DataFrame) -> DataFrame:
+def header_anomalies(sheet_rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Per workbook: padded, unnamed, non-month and repeated header labels and
     whether the id labels are present.  ``cells`` are the header cells with
-    roles and parsed months."""
+    roles and parsed months; a header row without cells is there, but empty."""
     per_source = cells.groupBy("source").agg(
         F.count(F.when(F.col("raw").isNotNull() & (F.col("raw") != trim_unicode(F.col("raw"))),
                        F.lit(1))).cast("int").alias("padded"),
@@ -118,14 +119,14 @@ def header_anomalies(sheet_sources: DataFrame, cells: DataFrame) -> DataFrame:
         F.count(F.when(F.col("role") == "duplicate", F.lit(1))).cast("int").alias("repeated"),
         F.max(F.col("label") == GROUP_LABEL).alias("has_group"),
         F.max(F.col("label") == INDICATOR_LABEL).alias("has_indicator"),
-        F.lit(True).alias("_has_header"),
     )
-    sources = sheet_sources.select("source").distinct()
+    is_header = (F.col("sheet") == DATA_SHEET) & (F.col("sheet_row") == HEADER_ROW)
+    sources = sheet_rows.groupBy("source").agg(F.bool_or(is_header).alias("_has_header"))
     joined = sources.join(per_source, "source", "left")
     zero = F.lit(0).cast("int")
     return joined.select(
         "source",
-        F.col("_has_header").isNull().alias("missing_header"),
+        (~F.col("_has_header")).alias("missing_header"),
         F.coalesce("padded", zero).alias("padded"),
         F.coalesce("unnamed", zero).alias("unnamed"),
         F.coalesce("non_month", zero).alias("non_month"),

@@ -31,7 +31,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.operators import quality, reshape, star
+from indicator_mart.operators import quality, reshape, star, units
 from indicator_mart.plans import snapshots, variation
 from indicator_mart.session import materialise
 
@@ -310,17 +310,25 @@ def loadable_rows(staged: Staged) -> DataFrame:
 
 def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode: str = "replace",
                    snapshot_dir: str | None = None, database: str | None = None,
-                   on_step: Callable[[str], None] | None = None) -> DataFrame:
+                   on_step: Callable[[str], None] | None = None, fractions_as_percent: bool = False) -> DataFrame:
     """Load every manifest workbook found in ``sheet_rows``; return the load report.
 
     The report has one row per distinct manifest source: ``source, status,
     long_rows, loaded_rows, violations``.  ``on_step`` is called with the name
     of each finished step (``staged``, ``dimensions``, ``facts``).  With ``database``
-    the mart and its report are published there.
+    the mart and its report are published there.  With ``fractions_as_percent``
+    workbooks that give percentages as fractions are loaded in the mart's unit, and the
+    report tells in ``converted`` which ones; snapshots keep the texts as they came.
     """
     step = on_step or (lambda name: None)
     staged = stage_workbooks(manifest, sheet_rows, keep=True)
-    rows = materialise(loadable_rows(staged))
+    rows, report = loadable_rows(staged), staged.report
+    if fractions_as_percent:
+        fractions = materialise(units.fraction_workbooks(rows))
+        rows = units.fractions_as_percent(rows, fractions)
+        converted = fractions.withColumn("converted", F.lit(True))
+        report = report.join(converted, "source", "left").fillna(False, "converted")
+    rows = materialise(rows)
     step("staged")
 
     dim_servico, dim_grupo, dim_tempo = mart.dims()
@@ -351,7 +359,7 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     if database is not None:
         register_mart(mart, database)
         publish_report(mart, database)
-    return staged.report
+    return report
 
 
 def publish_report_frames(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,

@@ -3,6 +3,7 @@
 Jobs that cut lineage or write intermediate tables use the folder the cluster
 names in ``spark.checkpoint.dir``.  Only a local session (tests, a laptop) may
 have it unset; :func:`scratch_root` then sets one under a new temporary folder.
+On a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -56,6 +57,8 @@ def scratch_root(spark: SparkSession) -> str:
         if current:
             spark.sparkContext.setCheckpointDir(current)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_SCRATCH_KEY} to a folder that all executors share")
         local = tempfile.mkdtemp(prefix="indicator-mart-")
         spark.conf.set(_SCRATCH_KEY, local)
         spark.sparkContext.setCheckpointDir(local)

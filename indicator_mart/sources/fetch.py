@@ -29,7 +29,8 @@ FETCH_SCHEMA = "source string, url string, status string, bytes bigint, error st
 TIMEOUT_SECONDS = 30
 
 
-def _local(path: str) -> str:
+def local_path(path: str) -> str:
+    """The folder as Python file calls take it."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
@@ -52,7 +53,7 @@ def _download(url: str, target: str, timeout: float) -> int:
 
 
 def _fetcher(raw_dir: str, timeout: float):
-    folder = _local(raw_dir)
+    folder = local_path(raw_dir)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(folder, exist_ok=True)
@@ -83,7 +84,7 @@ def fetch_missing(plan: DataFrame, raw_dir: str, timeout: float = TIMEOUT_SECOND
 
 
 def _saver(raw_dir: str):
-    folder = _local(raw_dir)
+    folder = local_path(raw_dir)
 
     def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(folder, exist_ok=True)

@@ -95,3 +95,10 @@ def test_violation_reasons(spark):
     reasons = quality.column_violations(prepared).groupBy("reason").count().collect()
     assert {r.reason: r["count"] for r in reasons} == {
         "group_null": 4, "group_too_long": 4, "value_invalid": 4, "indicator_null": 4, "service_too_long": 12}
+
+
+def test_an_empty_header_row_is_not_a_missing_one(spark):
+    rows = sheet("empty.ods", header=[]) + [r for r in sheet("none.ods") if r[2] != 8] + sheet("none.ods", sheet_no=1)
+    frame = spark.createDataFrame(rows, SHEET_SCHEMA)
+    found = quality.header_anomalies(frame, reshape.header_cells(frame)).collect()
+    assert {r.source: (r.missing_header, r.unnamed, r.has_group) for r in found} == {"empty.ods": (False, 0, False), "none.ods": (True, 0, False)}
