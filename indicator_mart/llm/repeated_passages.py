@@ -4,8 +4,11 @@ Of all suffixes of a text (one per word), only those are kept that start at a
 minimiser: a position whose eight-word hash is the smallest among neighbours.
 Equal passages select the same positions, so a shared passage of ``MIN_WORDS``
 words always has a kept suffix that runs on for ``HEAD`` words inside it.  The
-suffixes are sorted by their first ``HEAD`` words, and among those that agree on
-them, every run of ``MIN_WORDS`` words around the head is looked for.
+suffixes are sorted, and how far neighbours in this order agree shows which of them
+continue alike to the right; the same comparison in the order of the words before
+the head extends the match to the left.  Both together give every run of
+``MIN_WORDS`` words around the head that several documents share, also where the
+nearest neighbour agrees on one side only.
 
 Suffixes whose head occurs in one document only are dropped before the sort.
 """
@@ -101,15 +104,30 @@ def _contexts(docs: DataFrame, heads: Bitmap, without: Bitmap | None = None) ->
     return docs.mapInArrow(find, "head long, id long, word long, after long, left binary, right binary")
 
 
+def _alike(agree: np.ndarray) -> np.ndarray:
+    """Which sorted rows begin alike: column k numbers the stretches of rows that share the head and k words.
+
+    ``agree`` compares each row's head and words with those of the row before.
+    """
+    common = np.where(agree.all(axis=1), agree.shape[1], agree.argmin(axis=1))        # 0: not even the head
+    return np.concatenate([np.zeros((1, agree.shape[1]), np.int64), np.cumsum(common[:, None] <= np.arange(agree.shape[1]), axis=0)])
+
+
 def _shared_runs(head: np.ndarray, ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which runs of MIN_WORDS words around each head other documents share, and where the document is the first.
 
-    Column k stands for the run that starts REACH - k words before the head.
+    Column k stands for the run that starts REACH - k words before the head.  The
+    rows come sorted by head and the words to its right.
     """
     n, width = len(head), REACH + 1
     near = left[:, ::-1]
-    codes = np.concatenate([near, head.view(np.uint64)[:, None], right], axis=1, dtype=np.uint64)
-    runs = window_hashes(codes.ravel(), width)[np.arange(n)[:, None] * codes.shape[1] + np.arange(width)]
+    group = np.cumsum(np.concatenate([[0], head[1:] != head[:-1]]))
+    onward = _alike(np.concatenate([(group[1:] == group[:-1])[:, None], right[1:] == right[:-1]], axis=1))
+    before = np.concatenate([group.astype(">u4")[:, None], left], axis=1, dtype=">u4")
+    order = np.argsort(before.view(f"S{4 * before.shape[1]}").ravel())
+    back = np.empty_like(onward)
+    back[order] = _alike(before[order[1:]] == before[order[:-1]])
+    runs = (onward * n + back[:, ::-1]) * width + np.arange(width)
     inside = np.ones((n, 1), bool)
     at = np.flatnonzero(np.concatenate([near != 0, inside], axis=1) & np.concatenate([inside, right != 0], axis=1))
     shared, first = np.zeros(n * width, bool), np.zeros(n * width, bool)
