@@ -56,8 +56,8 @@ SCHEMAS = {
     # Fact id ranges handed out by loads: one small row per load.
     "fact_id_ranges": "first_id bigint, last_id bigint, reserved_at timestamp",
     # What each load made current: a row per workbook, all rows of a load in one file.
-    # A row with ``undoes`` takes that load of the workbook back.
-    "fact_loads": "source string, load_id bigint, replaces boolean, loaded_at timestamp, undoes bigint",
+    # A row with ``undoes`` takes that load of the workbook back; ``loader`` names a job that may do so later.
+    "fact_loads": "source string, load_id bigint, replaces boolean, loaded_at timestamp, undoes bigint, loader string",
     # Groups that became part of another one, and the load that moved their facts.
     "merged_groups": "id_grupo bigint, kept_id bigint, load_id bigint",
     # Where the read-only facts are that the mart started from.
@@ -133,7 +133,7 @@ class Mart:
         """The log's entries that were not undone, as SQL."""
         log = f"parquet.`{self.table_path(LOADS)}`"
         return f"""
-            SELECT source, load_id, replaces FROM {log} a WHERE undoes IS NULL
+            SELECT source, load_id, replaces, loader FROM {log} a WHERE undoes IS NULL
             AND NOT EXISTS (SELECT 1 FROM {log} u WHERE u.undoes = a.load_id AND u.source = a.source)"""
 
     def facts_sql(self) -> str:
@@ -198,7 +198,7 @@ class Mart:
         if rows is not None:
             self.append_rows(name, rows)
 
-    def write_facts(self, facts: DataFrame, mode: str, load_id: int, sources: DataFrame) -> None:
+    def write_facts(self, facts: DataFrame, mode: str, load_id: int, sources: DataFrame, loader: str | None = None) -> None:
         """Append facts and make them current; ``replace`` hides every earlier fact of their workbooks.
 
         ``load_id`` is an id reserved for this load, so files left by a stopped run
@@ -208,21 +208,21 @@ class Mart:
             raise ValueError(f"unknown load mode {mode!r}")
         # Rebalanced, the number of files follows the size of the load.
         self.append_rows(FACTS, facts.select(*FACT_COLUMNS).hint("rebalance").withColumn("load_id", F.lit(load_id).cast("bigint")))
-        self._log(sources, load_id, mode == "replace")
+        self._log(sources.select("source", F.lit(None).alias("undoes")), load_id, mode == "replace", loader)
 
-    def _log(self, sources: DataFrame, load_id: int, replaces: bool, undoes: int | None = None) -> None:
-        entries = sources.select("source").distinct().select(
+    def _log(self, entries: DataFrame, load_id: int, replaces: bool, loader: str | None = None) -> None:
+        self.append_rows(LOADS, entries.distinct().select(
             "source", F.lit(load_id).cast("bigint").alias("load_id"), F.lit(replaces).alias("replaces"),
-            F.current_timestamp().alias("loaded_at"), F.lit(undoes).cast("bigint").alias("undoes"))
-        self.append_rows(LOADS, entries.coalesce(1))
+            F.current_timestamp().alias("loaded_at"), F.col("undoes").cast("bigint").alias("undoes"),
+            F.lit(loader).cast("string").alias("loader")).coalesce(1))
 
-    def undo(self, load_id: int, sources: DataFrame) -> None:
-        """Take a load of the given workbooks back: the facts that it replaced are current again, as they were.
+    def undo(self, loads: DataFrame) -> None:
+        """Take loads of workbooks back (``source, load_id``): the facts that they replaced are current again, as they were.
 
         One appended file of the log does it, so readers see old or new facts of a
         workbook, never both or neither.
         """
-        self._log(sources, self.reserve_fact_ids(1), False, undoes=load_id)
+        self._log(loads.select("source", F.col("load_id").alias("undoes")), self.reserve_fact_ids(1), False)
 
 
 # Table and column descriptions of the star schema, registered with the tables.
@@ -310,7 +310,8 @@ def loadable_rows(staged: Staged) -> DataFrame:
 
 def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode: str = "replace",
                    snapshot_dir: str | None = None, database: str | None = None,
-                   on_step: Callable[[str], None] | None = None, fractions_as_percent: bool = False) -> DataFrame:
+                   on_step: Callable[[str], None] | None = None, fractions_as_percent: bool = False,
+                   loader: str | None = None) -> DataFrame:
     """Load every manifest workbook found in ``sheet_rows``; return the load report.
 
     The report has one row per distinct manifest source: ``source, status,
@@ -319,6 +320,7 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     the mart and its report are published there.  With ``fractions_as_percent``
     workbooks that give percentages as fractions are loaded in the mart's unit, and the
     report tells in ``converted`` which ones; snapshots keep the texts as they came.
+    ``loader`` is noted in the log of loads.
     """
     step = on_step or (lambda name: None)
     staged = stage_workbooks(manifest, sheet_rows, keep=True)
@@ -348,7 +350,7 @@ def load_workbooks(mart: Mart, manifest: DataFrame, sheet_rows: DataFrame, mode:
     first_id = mart.reserve_fact_ids(max(1, rows.count()))
     numbered = star.number_rows(rows, "id_fato", first_id)
     facts = star.resolve_keys(numbered, dim_servico, dim_grupo, dim_tempo)
-    mart.write_facts(facts, mode, first_id, rows.select("source"))
+    mart.write_facts(facts, mode, first_id, rows.select("source"), loader)
     step("facts")
 
     if snapshot_dir is not None:

@@ -115,5 +115,5 @@ def undo_revisions(mart: Mart) -> DataFrame:
         before = before.union(mart.spark.read.parquet(mart.base_facts).select("source").distinct())
     revised = materialise(loads.where((F.col("load_id") == last) & F.col("replaces")).select("source").join(before, "source", "left_semi"))
     if not revised.isEmpty():
-        mart.undo(last, revised)
+        mart.undo(revised.withColumn("load_id", F.lit(last)))
     return revised

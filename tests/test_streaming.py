@@ -1,12 +1,17 @@
 """The streaming report over facts arriving in several batches, out of order, with a restart."""
 
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from indicator_mart import jobs
 from indicator_mart.catalog import read_table
+from indicator_mart.plans import load as load_plan
 from indicator_mart.streaming import report as report_stream
+from indicator_mart.streaming import workbook_load as load_stream
+
+from workbooks import MANIFEST_SCHEMA, R, SHEET_SCHEMA, manifest_row, sheet
 
 
 def test_report_stream_with_late_facts_and_restart(spark, sf001):
@@ -48,9 +53,6 @@ def test_report_stream_with_late_facts_and_restart(spark, sf001):
 
 
 def test_workbook_stream_with_split_workbooks(spark, sf001):
-    from indicator_mart.plans import load as load_plan
-    from indicator_mart.streaming import workbook_load as load_stream
-
     sheet_rows = read_table(spark, sf001, "sheet_rows")
     manifest = read_table(spark, sf001, "workbook_manifest")
     landing = tempfile.mkdtemp(prefix="sheets-landing-")
@@ -86,3 +88,28 @@ def test_report_stream_reads_a_table_of_several_files(spark, sf001, tmp_path):
     got = jobs.streaming_variation_report(spark, str(tmp_path))
     want = jobs.variation_report_long(spark, sf001).select(*got.columns)
     assert got.count() and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_workbook_refused_late_leaves_no_facts(spark):
+    def arrive(number, rows):
+        load_stream.process_batch(spark.createDataFrame(rows, SHEET_SCHEMA), number, mart, manifest, f"{folder}/state")
+
+    def facts():
+        return sorted(tuple(r) for r in mart.facts().collect())
+
+    folder = tempfile.mkdtemp(prefix="late-stream-")
+    schema = load_plan.SCHEMAS
+    spark.createDataFrame([(1, 1, 1, 1, R, Decimal(5), "A.ods")], schema["fato_indicador"]).write.parquet(f"{folder}/base")
+    mart = load_plan.Mart.create(spark, f"{folder}/mart", *(spark.createDataFrame([], schema[n]) for n in load_plan.DIMENSIONS), base_facts=f"{folder}/base")
+    manifest = spark.createDataFrame([manifest_row("A.ods", "SMP"), manifest_row("B.ods", "SMP")], MANIFEST_SCHEMA)
+    before = facts()
+    arrive(0, sheet("A.ods"))
+    arrive(1, sheet("B.ods"))
+    assert len(facts()) == 14                    # A replaced its base fact
+    arrive(2, [("A.ods", 0, 40, ["OI", R, "7"])])
+    arrive(3, [("B.ods", 0, 41, [])])
+    assert len(facts()) == 15 + 14               # A again, with its late row
+    arrive(4, [("A.ods", 0, 50, ["OI", R, "no number"])])
+    load_stream.flush(spark, mart, manifest, f"{folder}/state")
+    assert {r.source: r.status for r in load_stream.load_report(spark, manifest, f"{folder}/state").collect()} == {"A.ods": "rejected", "B.ods": "loaded"}
+    assert [f for f in facts() if f[-1] == "A.ods"] == before and len(facts()) == 15
