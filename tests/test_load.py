@@ -1,6 +1,7 @@
 """Loading hand-made workbooks into an empty mart, and load invariants on the test tables."""
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from indicator_mart import jobs
 from indicator_mart.plans import load as load_plan
 from indicator_mart.plans import variation
+from indicator_mart.session import scratch_root
 
 from workbooks import MANIFEST_SCHEMA, R, SHEET_SCHEMA, manifest_row, sheet
 
@@ -234,3 +236,18 @@ def test_stopped_load_shows_each_workbook_once(spark, monkeypatch):
     monkeypatch.undo()
     load_plan.load_workbooks(mart, manifest, rows)
     assert mart.facts().count() == 14
+
+
+def test_load_keeps_little_beside_the_mart(spark):
+    def scratch_bytes():
+        root = scratch_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(root) for name in names)
+
+    mart = empty_mart(spark)
+    data = [[f"GRUPO {i % 7}", R, "80", "88", "66", "66"] for i in range(5000)]
+    manifest, _ = base_inputs(spark)
+    rows = spark.createDataFrame(sheet("SMP2015_A.ods", data=data), SHEET_SCHEMA)
+    before = scratch_bytes()
+    load_plan.load_workbooks(mart, manifest, rows)
+    assert mart.facts().count() == 20_000
+    assert scratch_bytes() - before < 10 * 20_000
