@@ -1,5 +1,6 @@
 """The streaming report over facts arriving in several batches, out of order, with a restart."""
 
+import datetime as dt
 import tempfile
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from indicator_mart import jobs
 from indicator_mart.catalog import read_table
 from indicator_mart.plans import load as load_plan
+from indicator_mart.plans import variation
 from indicator_mart.streaming import report as report_stream
 from indicator_mart.streaming import workbook_load as load_stream
 
@@ -113,3 +115,19 @@ def test_workbook_refused_late_leaves_no_facts(spark):
     load_stream.flush(spark, mart, manifest, f"{folder}/state")
     assert {r.source: r.status for r in load_stream.load_report(spark, manifest, f"{folder}/state").collect()} == {"A.ods": "rejected", "B.ods": "loaded"}
     assert [f for f in facts() if f[-1] == "A.ods"] == before and len(facts()) == 15
+
+
+def test_report_stream_takes_small_files_together(spark, tmp_path):
+    schema = load_plan.SCHEMAS
+    tempo = spark.createDataFrame([(m, 2015, m, dt.date(2015, m, 1)) for m in range(1, 5)], schema["dim_tempo"])
+    grupo = spark.createDataFrame([(g, f"G{g}") for g in range(1, 9)], schema["dim_grupo"])
+    facts = spark.createDataFrame([(10 * m + g, 1, g, m, R, Decimal(m * g), "A.ods") for m in range(1, 5) for g in range(1, 9)],
+                                  schema["fato_indicador"])
+    facts.repartition(4).write.parquet(f"{tmp_path}/facts")
+    query = report_stream.start_report_stream(spark, f"{tmp_path}/facts", tempo, grupo, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [32]
+    assert {len(list(month.glob("*.parquet"))) for month in (tmp_path / "state/report").glob("mes_ano=*")} == {1}
+    got = report_stream.read_report(spark, f"{tmp_path}/state")
+    want = variation.report_with_means(variation.pooled_rates(facts, tempo, grupo))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
