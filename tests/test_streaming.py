@@ -131,3 +131,17 @@ def test_report_stream_takes_small_files_together(spark, tmp_path):
     got = report_stream.read_report(spark, f"{tmp_path}/state")
     want = variation.report_with_means(variation.pooled_rates(facts, tempo, grupo))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_load_stream_takes_small_files_together(spark, tmp_path):
+    names = [f"SMP2015_{i}.ods" for i in range(4)]
+    for name in names:
+        spark.createDataFrame(sheet(name), SHEET_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/rows")
+    mart = load_plan.Mart.create(spark, f"{tmp_path}/mart", *(spark.createDataFrame([], load_plan.SCHEMAS[n]) for n in load_plan.DIMENSIONS))
+    manifest = spark.createDataFrame([manifest_row(name, "SMP") for name in names], MANIFEST_SCHEMA)
+    state = f"{tmp_path}/state"
+    load_stream.start_load_stream(spark, f"{tmp_path}/rows", mart, manifest, state, f"{tmp_path}/checkpoint").awaitTermination()
+    load_stream.flush(spark, mart, manifest, state)
+    assert sorted(map(tuple, load_stream.load_report(spark, manifest, state).collect())) == [(name, "loaded", 14, 14, 0) for name in names]
+    assert mart.facts().count() == 4 * 14
+    assert mart.read(load_plan.LOADS).select("load_id").distinct().count() == 1
