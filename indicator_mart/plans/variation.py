@@ -166,19 +166,25 @@ def variation_report(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
         # The names become columns of the plan; the long report needs none of this.
         groups = [r.nome_grupo for r in pivot_categories(facts, grupo, pattern).orderBy("position").collect()]
     groups = list(groups)
-    # One row per month: the mean and a map from group to deviation.  A month
-    # holds at most one cell per group, so the map is as wide as the report row.
-    cells = long.groupBy("mes_ano").agg(
+    at = {name: position for position, name in enumerate(groups)}
+    columns = long.sparkSession.createDataFrame(list(at.items()), "nome_grupo string, _at int")
+    # One row per month: the mean and the deviations in the order of the columns.
+    # Each column then takes its place in that array; looking groups up by name would
+    # search all of them for every column.
+    cells = join_bounded(long, columns, "nome_grupo", "left").groupBy("mes_ano").agg(
         F.max("mean_rate").alias("taxa_variacao_media"),
-        F.map_from_entries(F.collect_list(F.struct("nome_grupo", "deviation"))).alias("_cells"))
+        F.sort_array(F.collect_list(F.when(F.col("_at").isNotNull(), F.struct("_at", "deviation")))).alias("_cells"))
+    # Sorted before the columns are made, while rows are narrow.
+    placed = cells.select("mes_ano", "taxa_variacao_media", F.expr(_PLACED).alias("_cells")).orderBy("mes_ano")
     # One SQL projection string per column, sent in a single call: building
     # hundreds of Column objects one by one costs more than running the query.
-    lookups = [f"_cells[{_sql_string(name)}] AS {_sql_name(name)}" for name in groups]
-    return cells.selectExpr("mes_ano", "taxa_variacao_media", *lookups).orderBy("mes_ano")
+    lookups = [f"get(_cells, {at[name]}) AS {_sql_name(name)}" for name in groups]
+    return placed.selectExpr("mes_ano", "taxa_variacao_media", *lookups)
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+# Every deviation at its position, with nulls for the groups between it and the one before.
+_PLACED = f"""flatten(transform(_cells, (cell, i) -> concat(
+    array_repeat(CAST(NULL AS {REPORT_TYPE}), cell._at - coalesce(get(_cells, i - 1)._at, -1) - 1), array(cell.deviation))))"""
 
 
 def _sql_name(text: str) -> str:

@@ -148,3 +148,16 @@ def test_report_matches_exact_arithmetic(spark, data_root, scale):
     for r in pc:
         assert r.seq == seqs[r.id_fato]
         assert r.rate == pytest.approx(float(rates[r.id_fato]), rel=1e-12, abs=1e-12)
+
+
+def test_wide_report_searches_no_group_names(spark):
+    rows = [(1, f"G{i}", m, R, str(10 + i * m)) for i in range(6) for m in (1, 2, 3) if (i + m) % 3]
+    facts, tempo, grupo = make_mart(spark, rows)
+    names = ["G5", "nobody", "G2", "G0", "G3"]
+    wide = variation.variation_report(facts, tempo, grupo, groups=names)
+    long = variation.report_with_means(variation.pooled_rates(facts, tempo, grupo)).collect()
+    cells = {(r.mes_ano, r.nome_grupo): r.deviation for r in long}
+    means = {r.mes_ano: r.taxa_variacao_media for r in long}
+    assert report_rows(wide) == [(m, means[m], *(cells.get((m, name)) for name in names)) for m in sorted(means)]
+    # A map is searched from its start for every column, so the time would grow with their square.
+    assert "map_from_entries" not in wide._jdf.queryExecution().toString()
