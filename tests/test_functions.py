@@ -46,3 +46,8 @@ def test_trim_and_fold(spark):
 def test_canonical_name(spark):
     names = [" Taxa de Resolvidas em 5 dias ÚTEIS ", "TAXA DE RESOLVIDAS EM 5 DIAS UTEIS", None]
     assert _one_col(spark, names, canonical_name) == ["taxa de resolvidas em 5 dias uteis"] * 2 + [None]
+
+
+def test_a_plain_number_is_rounded_once(spark):
+    texts = ["0.00049999999999999999", "0.0005", "-7.0004999999999999999999999", "2.00050000000000000000001", ".5", "5.", "1e-3", "100000000000000000", "00000000000000000000012.5"]
+    assert _one_col(spark, texts, parse_measure) == [Decimal(t) if t else None for t in ("0", "0.001", "-7", "2.001", "0.5", "5", "0.001", None, "12.5")]
