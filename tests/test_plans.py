@@ -4,8 +4,11 @@ import contextlib
 import io
 import re
 
+from indicator_mart import catalog
 from indicator_mart.catalog import read_table
+from indicator_mart.operators import stats
 from indicator_mart.plans import variation
+from indicator_mart.session import materialise
 
 
 def _plan(df) -> str:
@@ -41,3 +44,13 @@ def test_fact_scan_reads_only_needed_columns(spark, sf001):
     assert fact_schemas
     for schema in fact_schemas:
         assert "source" not in schema
+
+
+def _thousand_facts(spark):
+    return materialise(spark.range(1000).selectExpr("id id_fato", "1L id_servico", "1L id_grupo", "1L id_tempo", "'X' indicador", "CAST(id % 999 AS decimal(20,3)) valor", "'a.ods' source"))
+
+
+def test_tasks_that_sort_new_values_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "TASK_ROWS", 100)
+    facts = _thousand_facts(spark)
+    assert ", 11), REPARTITION_BY_NUM" in _plan(stats.value_scale_check(facts, facts))
