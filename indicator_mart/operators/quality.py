@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.catalog import join_bounded
+from indicator_mart.catalog import join_bounded, spread
 from indicator_mart.functions.measures import parse_measure
 from indicator_mart.functions.periods import parse_month_label
 from indicator_mart.functions.text import GROUP_LABEL, INDICATOR_LABEL, trim_unicode
@@ -237,9 +237,13 @@ def mart_integrity_audit(servico: DataFrame, grupo: DataFrame, tempo: DataFrame,
 
 
 def duplicate_fact_loads(facts: DataFrame) -> DataFrame:
-    """Fact contents stored more than once, as a second append-mode load leaves them."""
+    """Fact contents stored more than once, as a second append-mode load leaves them.
+
+    Nearly all contents are stored once, so counting them before the shuffle would hold
+    every fact of a file in memory and save nothing.
+    """
     content = ["source", "id_servico", "id_grupo", "id_tempo", "indicador", "valor"]
-    return (facts.groupBy(*content).agg(
+    return (spread(facts, *content).groupBy(*content).agg(
                 F.count(F.lit(1)).alias("copies"),
                 F.min("id_fato").alias("first_id"),
                 F.max("id_fato").alias("last_id"))

@@ -6,7 +6,7 @@ import re
 
 from indicator_mart import catalog
 from indicator_mart.catalog import read_table
-from indicator_mart.operators import stats
+from indicator_mart.operators import quality, stats
 from indicator_mart.plans import variation
 from indicator_mart.session import materialise
 
@@ -54,3 +54,10 @@ def test_tasks_that_sort_new_values_follow_their_number(spark, monkeypatch):
     monkeypatch.setattr(catalog, "TASK_ROWS", 100)
     facts = _thousand_facts(spark)
     assert ", 11), REPARTITION_BY_NUM" in _plan(stats.value_scale_check(facts, facts))
+
+
+def test_tasks_that_group_facts_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "TASK_ROWS", 100)
+    repeated = quality.duplicate_fact_loads(_thousand_facts(spark))
+    assert repeated.rdd.getNumPartitions() == 11
+    assert [(r.copies, r.first_id, r.last_id) for r in repeated.collect()] == [(2, 0, 999)]
