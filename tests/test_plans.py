@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from indicator_mart import catalog
+from indicator_mart import catalog, jobs
 from indicator_mart.catalog import read_table
 from indicator_mart.operators import quality, stats
 from indicator_mart.plans import variation
@@ -61,3 +61,12 @@ def test_tasks_that_group_facts_follow_their_number(spark, monkeypatch):
     repeated = quality.duplicate_fact_loads(_thousand_facts(spark))
     assert repeated.rdd.getNumPartitions() == 11
     assert [(r.copies, r.first_id, r.last_id) for r in repeated.collect()] == [(2, 0, 999)]
+
+
+def test_loaded_facts_are_compared_after_one_shuffle(spark, sf001, monkeypatch):
+    monkeypatch.setattr(catalog, "TASK_ROWS", 1000)
+    compared = jobs.star_round_trip(spark, sf001)
+    plan = _plan(compared)
+    assert "REPARTITION_BY_NUM" in plan and "FullOuter" not in plan
+    rows = compared.collect()
+    assert rows and all(r.equal and r.prepared == r.stored > 0 for r in rows)
