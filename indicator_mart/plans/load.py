@@ -31,6 +31,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicator_mart.catalog import spread
 from indicator_mart.operators import quality, reshape, star, units
 from indicator_mart.plans import snapshots, variation
 from indicator_mart.session import materialise, store
@@ -383,7 +384,11 @@ def publish_report_frames(facts: DataFrame, tempo: DataFrame, grupo: DataFrame,
 
 
 def fact_counts(mart: Mart) -> DataFrame:
-    """Facts per source, with the number of distinct (service, group, month, indicator)."""
-    return mart.facts().groupBy("source").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_distinct("id_servico", "id_grupo", "id_tempo", "indicador").alias("distinct_cells"))
+    """Facts per source, with the number of distinct (service, group, month, indicator).
+
+    Nearly every fact has a cell of its own, so the facts are shuffled before the cells
+    are counted: doing that first would hold, or spill, all of them for nothing.
+    """
+    cell = ["id_servico", "id_grupo", "id_tempo", "indicador"]
+    return spread(mart.facts().select("source", *cell), "source", *cell).groupBy("source").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.count_distinct(*cell).alias("distinct_cells"))

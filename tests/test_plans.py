@@ -70,3 +70,10 @@ def test_loaded_facts_are_compared_after_one_shuffle(spark, sf001, monkeypatch):
     assert "REPARTITION_BY_NUM" in plan and "FullOuter" not in plan
     rows = compared.collect()
     assert rows and all(r.equal and r.prepared == r.stored > 0 for r in rows)
+
+
+def test_cells_are_counted_after_the_shuffle(spark, sf001, monkeypatch):
+    monkeypatch.setattr(catalog, "TASK_ROWS", 1000)
+    counts = jobs.workbook_load_append(spark, sf001)
+    assert "REPARTITION_BY_NUM" in _plan(counts)
+    assert all(r.fact_rows >= r.distinct_cells > 0 for r in counts.collect())
