@@ -2,7 +2,8 @@
 
 The word-level vocabulary drops white space before it looks for pieces, so the
 ids of a text are those of its words in order.  A worker keeps the ids of words
-it has seen, up to a fixed number of words.  Words of plain Latin letters, with
+it has seen lately, up to a fixed number of words: what it holds does not grow with
+the words of the texts, and frequent words stay.  Words of plain Latin letters, with
 or without closing punctuation, go straight to the vocabulary's merge model:
 lower-casing is all that its normaliser and its splitter would do to them.
 """
@@ -15,7 +16,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 400_000
+MAX_WORDS = 160_000
 LONG_WORD = 64
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?*%&$#|()\-]*)")
 
@@ -34,6 +35,7 @@ class WordEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.earlier: dict[bytes, bytes] = {}
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
@@ -48,6 +50,9 @@ class WordEncoder(dict):
         return cls._shared[path]
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.earlier:
+            self[word] = self.earlier[word]
+            return self[word]
         text = word.decode()
         plain = _PLAIN.fullmatch(text)
         if plain is None:
@@ -61,8 +66,15 @@ class WordEncoder(dict):
             self[word] = ids
         return ids
 
+    def clear(self) -> None:
+        """Forget all words."""
+        super().clear()
+        self.earlier = {}
+
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text; a null or blank text has none."""
-        if len(self) > MAX_WORDS:
-            self.clear()
+        if len(self) > MAX_WORDS // 2:
+            # Words that come up again move back from here; the others go at the next turn.
+            self.earlier = dict(self)
+            super().clear()
         return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
