@@ -25,10 +25,10 @@ from tokenizers import pre_tokenizers
 
 from indicator_mart.llm.tokenizer_cache import _byte_symbols
 
-BLOCK_WORDS = 500_000            # encoded together
-BLOCK_ROWS = 2_000
-BLOCK_CHARS = 2_000_000          # longer texts are cut into parts
-MAX_WORDS = 400_000              # words whose ids a worker keeps
+BLOCK_WORDS = 100_000            # encoded together
+BLOCK_ROWS = 500
+BLOCK_CHARS = 500_000            # longer texts are cut into parts
+MAX_WORDS = 160_000              # words whose ids a worker keeps
 LONG_WORD = 200                  # characters; longer ones are encoded alone and not kept
 _BREAK = regex.compile(r"(?<=\S)\s")
 _NO_RANK = np.int32(2**31 - 1)
@@ -36,12 +36,14 @@ _NO_RANK = np.int32(2**31 - 1)
 
 def _newer() -> str:
     """Ranges of letters and digits too new for the vocabulary library, which takes them for other signs."""
-    signs, found = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000)))), []
-    for kind, beside in ((r"\p{L}", "a"), (r"\p{N}", "1")):
-        known = regex.findall(kind, signs)
-        split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str("".join(beside + c for c in known))
-        begins = {start for _, (start, _) in split}
-        found += [ord(c) for i, c in enumerate(known) if 2 * i + 1 in begins]
+    splitter, found = pre_tokenizers.ByteLevel(add_prefix_space=False), []
+    # Some signs at a time: all of them together would take more memory than the vocabulary.
+    for first in chain(range(0, 0xD800, 0x800), range(0xE000, 0x110000, 0x800)):
+        signs = "".join(map(chr, range(first, first + 0x800)))
+        for kind, beside in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+            known = regex.findall(kind, signs)
+            begins = {start for _, (start, _) in splitter.pre_tokenize_str("".join(beside + c for c in known))}
+            found += [ord(c) for i, c in enumerate(known) if 2 * i + 1 in begins]
     found = np.sort(np.array(found, np.int64))
     breaks = np.flatnonzero(np.diff(found) > 1)
     lows, highs = found[np.append(0, breaks + 1)] if len(found) else [], found[np.append(breaks, -1)] if len(found) else []
@@ -87,7 +89,7 @@ class BytePairs:
         self.keys, self.merged = keys[self.rank_at], pairs[:, 2].astype(np.int32)
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.added = {text: i.to_bytes(4, "little") for text, i in added.items()}
-        self.ids = dict(self.added)
+        self.ids, self.earlier = dict(self.added), {}
 
     @classmethod
     def shared(cls, path: str) -> BytePairs:
@@ -187,13 +189,16 @@ class BytePairs:
         return symbol[:-1][alive]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode all words not seen before, together."""
-        if len(self.ids) > MAX_WORDS:
-            self.ids = dict(self.added)
+        """Encode all words not seen lately, together."""
+        if len(self.ids) > MAX_WORDS // 2:
+            # Words that come up again move back from here; the others go at the next turn.
+            self.ids, self.earlier = dict(self.added), self.ids
         new = []
         for word in words - self.added.keys():
             if len(word) > LONG_WORD:
                 self.ids[word] = self.merge_long(np.frombuffer(word.encode(), np.uint8)).astype("<u4").tobytes()
+            elif word in self.earlier:
+                self.ids[word] = self.earlier[word]
             elif word not in self.ids:
                 new.append(word)
         if new:
@@ -272,7 +277,9 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_col:
     @F.arrow_udf(StringType())
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = BytePairs.shared(vocabulary)
-        for ids in batches:
-            yield pa.array([known.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK_ROWS):
+                ids = batch.slice(at, BLOCK_ROWS)
+                yield pa.array([known.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
 
     return encoded.withColumn(text_col, text(ids_col))
